@@ -390,3 +390,24 @@ WHERE p.pair_invoices >= greatest(2, 0.005 * nb.n)"""
 APPROX_DISTINCT_CUSTOMERS_SQL = "WITH " + STRICT_LINES + f"""
 SELECT {_clean('Country')} AS Country, count(DISTINCT CustomerID) AS approx_customers, count(*) AS lines
 FROM strict GROUP BY 1"""
+
+CSV_SCAN_LATIN1_SQL = """
+SELECT CASE WHEN InvoiceNo IN ('NA', 'NaN', '') THEN NULL ELSE InvoiceNo END AS InvoiceNo,
+       CASE WHEN StockCode IN ('NA', 'NaN', '') THEN NULL ELSE StockCode END AS StockCode,
+       CASE WHEN Description IN ('NA', 'NaN', '') THEN NULL ELSE Description END AS Description,
+       Quantity,
+       CASE WHEN InvoiceDate IN ('NA', 'NaN', '') THEN NULL ELSE InvoiceDate END AS InvoiceDate,
+       CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice,
+       CASE WHEN isnan(CustomerID) THEN NULL ELSE CustomerID END AS CustomerID,
+       CASE WHEN Country IN ('NA', 'NaN', '') THEN NULL ELSE Country END AS Country,
+       FileId
+FROM retail_lines"""
+
+PARQUET_GLOB_SCAN_SQL = "SELECT * FROM retail_lines"
+
+DOCUMENT_SINK_APPEND_SQL = "WITH " + RFM + "\nSELECT * FROM rfm UNION ALL SELECT * FROM rfm"
+
+LOCAL_RFM_SQL = "WITH " + BASIC_LINES + f"""
+SELECT CustomerID, Country, CAST(sum({_exact()}) AS DOUBLE) AS Monetary,
+       count(*) AS Frequency, max(InvoiceDate) AS LastPurchaseRecency
+FROM basic GROUP BY CustomerID, Country"""
