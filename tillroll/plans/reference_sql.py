@@ -411,3 +411,16 @@ LOCAL_RFM_SQL = "WITH " + BASIC_LINES + f"""
 SELECT CustomerID, Country, CAST(sum({_exact()}) AS DOUBLE) AS Monetary,
        count(*) AS Frequency, max(InvoiceDate) AS LastPurchaseRecency
 FROM basic GROUP BY CustomerID, Country"""
+
+STREAMING_DAILY_COUNTRY_REVENUE_SQL = "WITH " + STRICT_LINES + f""",
+files AS (SELECT FileId, row_number() OVER (ORDER BY LandedAt, FileId) AS seq FROM landed_files),
+lines AS (SELECT s.*, f.seq FROM strict s JOIN files f USING (FileId)),
+file_max AS (SELECT seq, max(InvoiceDate) AS m FROM lines GROUP BY seq),
+marks AS (SELECT seq, max(m) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      - INTERVAL 2 DAY AS wm FROM file_max),
+kept AS (SELECT l.* FROM lines l JOIN marks w USING (seq)
+         WHERE w.wm IS NULL OR l.InvoiceDate IS NULL
+            OR NOT (CAST(CAST(l.InvoiceDate AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY <= w.wm))
+SELECT {_clean('Country')} AS Country, CAST(InvoiceDate AS DATE) AS day,
+       CAST(round(sum(CAST(TotalPrice AS DECIMAL(28,6))), 2) AS DOUBLE) AS revenue, count(*) AS lines
+FROM kept GROUP BY 1, 2"""
