@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, marts, quality, ranking, reports, rfm
+from tillroll.operators import baskets, cleaning, marts, quality, ranking, reports, rfm
 from tillroll.sources import tables
 
 
@@ -222,3 +222,37 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers(_strict(spark, folder))
+
+
+# ---------------------------------------------------------------- baskets
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together on at least 0.5 % of invoices, with support, confidence, lift."""
+    return baskets.product_pairs(_strict(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product set on at least 1 % of invoices."""
+    return baskets.frequent_itemsets(_strict(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Splits raw lines into a cleaned table and a quarantine table with reasons.
+
+    Both are written under ``root``; the reject counts per reason are logged.
+    Returns the quarantined lines.
+    """
+    from tillroll.plans.pipelines import quarantine
+    from tillroll.session import run_dir
+
+    return quarantine(spark, tables.retail_lines(spark, folder), root or run_dir(spark, "quarantine_bad_lines"))
+
+
+def repair_nanosecond_timestamps(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rewrites the legacy export with microsecond zoneless timestamps to a new path."""
+    from tillroll.session import run_dir
+    from tillroll.sources.repair import repair_nanoseconds
+
+    target = target or f"{run_dir(spark, 'repair_nanosecond_timestamps')}/repaired"
+    return repair_nanoseconds(spark, tables.table_path(folder, "legacy_cleaned"), target, ["InvoiceDate", "ExportedAt"])

@@ -84,6 +84,21 @@ def ingest_strict_clean(spark: SparkSession, folder: str, output: str | None = N
     return ingest_strict(spark, tables.retail_lines(spark, folder), output)
 
 
+def quarantine(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Writes strict-cleaned lines to ``root/cleaned`` and every rejected raw line, with
+    the first rule it failed, to ``root/quarantine``; logs counts per reason.
+
+    Unlike ``ingest_strict`` a bad date does not fail the job: the line is quarantined.
+    """
+    cleaned, rejected = cleaning.quarantine_lines(raw)
+    files.write_parquet(rejected, f"{root}/quarantine")
+    files.write_parquet(cleaned, f"{root}/cleaned")
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    for row in quarantined.groupBy("reason").count().collect():
+        log.info("quarantined %d lines: %s", row["count"], row["reason"])
+    return quarantined
+
+
 # ---------------------------------------------------------------- transforms
 
 

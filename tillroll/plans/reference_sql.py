@@ -424,3 +424,22 @@ kept AS (SELECT l.* FROM lines l JOIN marks w USING (seq)
 SELECT {_clean('Country')} AS Country, CAST(InvoiceDate AS DATE) AS day,
        CAST(round(sum(CAST(TotalPrice AS DECIMAL(28,6))), 2) AS DOUBLE) AS revenue, count(*) AS lines
 FROM kept GROUP BY 1, 2"""
+
+QUARANTINE_BAD_LINES_SQL = """
+WITH r AS (
+  SELECT *, CASE
+      WHEN CustomerID IS NULL THEN 'customer_missing'
+      WHEN Description IS NULL OR Description = 'NA' THEN 'description_missing'
+      WHEN Quantity IS NULL OR Quantity <= 0 THEN 'quantity_not_positive'
+      WHEN UnitPrice IS NULL OR isnan(UnitPrice) OR UnitPrice <= 0 THEN 'price_not_positive'
+      WHEN InvoiceDate IS NOT NULL AND try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') IS NULL THEN 'date_unparseable'
+    END AS reason
+  FROM retail_lines)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+REPAIR_NANOSECOND_TIMESTAMPS_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity,
+       make_timestamp((InvoiceDate - ((InvoiceDate % 1000) + 1000) % 1000) // 1000) AS InvoiceDate,
+       UnitPrice, CustomerID, Country,
+       make_timestamp((ExportedAt - ((ExportedAt % 1000) + 1000) % 1000) // 1000) AS ExportedAt
+FROM legacy_cleaned"""
