@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, marts, quality, ranking, reports, rfm
+from tillroll.operators import baskets, cleaning, marts, models, quality, ranking, reports, rfm
 from tillroll.sources import tables
 
 
@@ -256,3 +256,26 @@ def repair_nanosecond_timestamps(spark: SparkSession, folder: str, target: str |
 
     target = target or f"{run_dir(spark, 'repair_nanosecond_timestamps')}/repaired"
     return repair_nanoseconds(spark, tables.table_path(folder, "legacy_cleaned"), target, ["InvoiceDate", "ExportedAt"])
+
+
+# ---------------------------------------------------------------- models
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means segments of customers by recency, frequency and spend."""
+    return models.customer_segments(_strict(spark, folder))
+
+
+def churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probabilities (no purchase within 90 days) of every customer."""
+    return models.churn_model(_strict(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten recommended products per customer from collaborative filtering."""
+    return models.product_recommendations(_strict(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue forecast per country for the four weeks after the data ends."""
+    return models.revenue_forecast(_strict(spark, folder))
