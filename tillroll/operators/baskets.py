@@ -1,7 +1,8 @@
 """Market-basket analysis: frequent product sets and product pairs.
 
-A basket is the set of distinct StockCodes on one invoice. Frequent sets are mined
-with Spark's parallel FP-Growth, which never lists the pairs inside a basket.
+A basket is the set of distinct StockCodes on one invoice. Frequent sets of any
+size are mined with Spark's parallel FP-Growth; frequent pairs alone are counted
+as a co-occurrence matrix. Neither lists the pairs inside a basket.
 Before mining, products below the support threshold are removed from every
 basket: no set containing them can be frequent, and the number of products that
 survive is bounded by (average basket size / minimum support share), so even an
@@ -10,8 +11,10 @@ invoice with a huge number of lines collapses to a bounded basket.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
@@ -35,6 +38,8 @@ def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, Da
     sets are checkpointed to the shared folder, so later use does not mine again.
     """
     shared_dir(items.sparkSession)
+    # The (invoice, product) pairs are read several times: written once to the shared folder.
+    items = items.checkpoint()
     n_baskets = items.select("InvoiceNo").distinct().count()
     threshold = min_count(n_baskets, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
@@ -62,20 +67,80 @@ def frequent_itemsets(lines: DataFrame, share_per_mille: int = 10) -> DataFrame:
     return sets
 
 
+def _cooccurrence(n_items: int):
+    """Per partition (rows sorted by invoice): the upper triangle of XᵀX, where X is
+    the invoice × product 0/1 matrix, as (a, b, n) rows with n > 0."""
+
+    def gram(pdf: pd.DataFrame) -> np.ndarray:
+        _, row = np.unique(pdf["InvoiceNo"].to_numpy(), return_inverse=True)
+        x = np.zeros((row.max() + 1, n_items), dtype=np.float32)
+        x[row, pdf["idx"].to_numpy()] = 1.0
+        return (x.T @ x).astype(np.int64)
+
+    def run(batches):
+        acc = np.zeros((n_items, n_items), dtype=np.int64)
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            # An invoice may continue in the next batch: hold its rows back.
+            last = pdf["InvoiceNo"].iloc[-1]
+            tail = pdf["InvoiceNo"] == last
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if len(done):
+                acc += gram(done)
+        if carry is not None and len(carry):
+            acc += gram(carry)
+        a, b = np.nonzero(np.triu(acc, 1))
+        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": acc[a, b]})
+
+    return run
+
+
 def product_pairs(lines: DataFrame, share_per_mille: int = 5) -> DataFrame:
     """Pairs of products on at least ``max(2, share × baskets)`` invoices (default 0.5 %),
-    with support, both confidences and lift."""
-    sets, counts, n = frequent_sets(basket_items(lines), share_per_mille)
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), F.col("freq").alias("pair_invoices")
+    with support, both confidences and lift.
+
+    A pair can only be frequent if both products are, so baskets are first pruned to
+    frequent products (at most 200 × the average basket size of them at 0.5 %). The
+    pairs are then counted as the co-occurrence matrix XᵀX: each task builds the 0/1
+    invoice × product matrix of its invoices with numpy and adds its Gram matrix;
+    Spark sums the per-task counts. No list of the pairs inside a basket is made.
+    """
+    spark = lines.sparkSession
+    shared_dir(spark)
+    items = basket_items(lines).checkpoint()
+    n = items.select("InvoiceNo").distinct().count()
+    threshold = min_count(n, share_per_mille)
+    counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
+    frequent = counts.where(F.col("baskets") >= threshold)
+    # Products numbered in code order, so a < b in number means a < b in code.
+    index = frequent.withColumn("idx", (F.row_number().over(Window.orderBy("StockCode")) - 1).cast("int")).checkpoint()
+    n_items = index.count()
+    if n_items < 2:
+        return spark.createDataFrame(
+            [],
+            "item_a string, item_b string, pair_invoices bigint, support double, "
+            "confidence_ab double, confidence_ba double, lift double",
+        )
+    incidence = (
+        items.join(F.broadcast(index.select("StockCode", "idx")), "StockCode")
+        .select("InvoiceNo", "idx")
+        .repartition("InvoiceNo")
+        .sortWithinPartitions("InvoiceNo")
     )
-    a = counts.select(F.col("StockCode").alias("item_a"), F.col("baskets").alias("_na"))
-    b = counts.select(F.col("StockCode").alias("item_b"), F.col("baskets").alias("_nb"))
+    partial = incidence.mapInPandas(_cooccurrence(n_items), "a int, b int, n long")
+    pairs = partial.groupBy("a", "b").agg(F.sum("n").alias("pair_invoices")).where(F.col("pair_invoices") >= threshold)
+    a = index.select(F.col("idx").alias("a"), F.col("StockCode").alias("item_a"), F.col("baskets").alias("_na"))
+    b = index.select(F.col("idx").alias("b"), F.col("StockCode").alias("item_b"), F.col("baskets").alias("_nb"))
     total = F.lit(float(n))
     support = F.col("pair_invoices") / total
     return (
-        pairs.join(a, "item_a")
-        .join(b, "item_b")
+        pairs.join(F.broadcast(a), "a")
+        .join(F.broadcast(b), "b")
         .select(
             "item_a",
             "item_b",

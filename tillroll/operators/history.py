@@ -12,9 +12,9 @@ Storage is a versioned Parquet table under one root folder::
     root/data/v=<n>/kind=closed/  the versions closed by commit n (never rewritten)
     root/_commits/                one JSON row per committed n
 
-A merge reads the open rows of the latest commit only, joins them with the batch
-(one shuffle on the key), writes the new open rows and the newly closed rows as
-commit n+1, and records the commit last. A run that fails before recording leaves
+A commit reads the open rows of the latest commit only, combines them with one or
+more ordered batches in a single window pass over each key (one shuffle), writes
+the new open rows and the newly closed rows as commit n+1, and records it last. A run that fails before recording leaves
 commit n as the readable latest; re-running overwrites the partial folder.
 """
 
@@ -24,7 +24,7 @@ import logging
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_n_per_group
@@ -92,44 +92,57 @@ def check_keys(batch: DataFrame) -> None:
         raise HistoryKeyError(f"batch keys must be unique and not null: {[r.asDict() for r in sample]}")
 
 
-def merge_open(open_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merges a batch (one row per key) into the open versions.
+def merge_batches(open_rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Applies ordered batches to the open versions in one pass.
 
-    Returns history rows plus a boolean ``_closed``: True for versions closed by
-    this batch, False for the open versions afterwards. One full outer join on the
-    key; each joined pair yields at most two versions through ``inline``.
-    """
-    o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS])
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in VALUE_COLUMNS])
-    j = o.join(b, o[f"o_{KEY}"] == b[f"b_{KEY}"], "full_outer")
-
-    has_open = F.col(f"o_{KEY}").isNotNull()
-    has_new = F.col(f"b_{KEY}").isNotNull()
-    later = F.coalesce(F.col(f"b_{UPDATED_AT}") > F.col(f"o_{UPDATED_AT}"), F.lit(False))
-    new_from = F.col(f"b_{UPDATED_AT}")
-
-    def old(valid_to: Column | None) -> Column:
-        return F.struct(
-            *[F.col(f"o_{c}").alias(c) for c in VALUE_COLUMNS],
-            F.col("o_dbt_scd_id").alias("dbt_scd_id"),
-            F.col("o_dbt_updated_at").alias("dbt_updated_at"),
-            F.col("o_dbt_valid_from").alias("dbt_valid_from"),
-            (valid_to if valid_to is not None else F.col("o_dbt_valid_to")).alias("dbt_valid_to"),
-            F.lit(valid_to is not None).alias("_closed"),
-        )
+    ``batches`` holds RFM rows with ``CustomerId`` and an ordering column ``_seq``
+    (1, 2, ... in application order); a key may have several rows per batch, the
+    batch's representative being the latest purchase (``latest_first_order``).
 
-    fresh = F.struct(
-        *[F.col(f"b_{c}").alias(c) for c in VALUE_COLUMNS],
-        scd_id(F.col(f"b_{KEY}"), new_from).alias("dbt_scd_id"),
-        new_from.alias("dbt_updated_at"),
-        new_from.alias("dbt_valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to"),
-        F.lit(False).alias("_closed"),
+    Applying batches one after another accepts a row exactly when its update time
+    is strictly later than every earlier accepted one, which is the running maximum
+    of all earlier rows of the key (rejected rows never exceed it). A key whose first
+    row has no update time keeps that single version. So one window over each key's
+    rows in batch order finds every accepted row; each accepted row closes the one
+    before it. Returns history rows plus ``_closed`` (True: closed by these batches,
+    False: open afterwards). Keys absent from the batches are returned unchanged.
+    """
+    existing = open_rows.select(
+        *VALUE_COLUMNS,
+        F.lit(0).alias("_seq"),
+        F.col("dbt_scd_id").alias("_old_id"),
+        F.col("dbt_valid_from").alias("_old_from"),
+        F.lit(True).alias("_existing"),
     )
-    versions = F.when(has_open & later, F.array(old(new_from), fresh)).when(has_open, F.array(old(None))).when(
-        has_new, F.array(fresh)
+    fresh = batches.select(
+        *VALUE_COLUMNS,
+        F.col("_seq").cast("int").alias("_seq"),
+        F.lit(None).cast("string").alias("_old_id"),
+        F.lit(None).cast("timestamp_ntz").alias("_old_from"),
+        F.lit(False).alias("_existing"),
+    )
+    per_batch = Window.partitionBy(KEY, "_seq").orderBy(*latest_first_order())
+    picked = existing.unionByName(fresh).withColumn("_pick", F.row_number().over(per_batch)).where("_pick = 1")
+    by_key = Window.partitionBy(KEY).orderBy("_seq")
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    first_time = F.first(UPDATED_AT).over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_first = F.row_number().over(by_key) == 1
+    later = F.col(UPDATED_AT) > F.max(UPDATED_AT).over(earlier)
+    accepted = is_first | (first_time.isNotNull() & F.coalesce(later, F.lit(False)))
+    versions = picked.withColumn("_accepted", accepted).where("_accepted")
+    valid_from = F.when(F.col("_existing"), F.col("_old_from")).otherwise(F.col(UPDATED_AT))
+    versions = versions.withColumn("dbt_valid_from", valid_from)
+    next_from = F.lead("dbt_valid_from").over(Window.partitionBy(KEY).orderBy("_seq"))
+    versions = versions.withColumn("dbt_valid_to", next_from).withColumn("_has_next", F.lead("_seq").over(
+        Window.partitionBy(KEY).orderBy("_seq")).isNotNull())
+    return versions.select(
+        *VALUE_COLUMNS,
+        F.when(F.col("_existing"), F.col("_old_id")).otherwise(scd_id(KEY, "dbt_valid_from")).alias("dbt_scd_id"),
+        F.col("dbt_valid_from").alias("dbt_updated_at"),
+        "dbt_valid_from",
+        F.when(F.col("_has_next"), F.col("dbt_valid_to")).alias("dbt_valid_to"),
+        F.col("_has_next").alias("_closed"),
     )
-    return j.select(F.inline(versions))
 
 
 def _empty_history(spark: SparkSession) -> DataFrame:
@@ -178,11 +191,17 @@ def read_history(spark: SparkSession, root: str, version: int | None = None) ->
     return data.where(keep).select(*HISTORY_COLUMNS)
 
 
-def snapshot(spark: SparkSession, batch: DataFrame, root: str) -> int:
-    """Merges one batch (one row per key) into the history at ``root``; returns the new commit."""
+def apply_batches(spark: SparkSession, batches: DataFrame, root: str) -> int:
+    """Applies ordered batches (column ``_seq``) to the history at ``root`` as one commit.
+
+    Only the open versions of the latest commit are read and rewritten; versions
+    closed earlier are never touched. The commit is recorded after its data is
+    written, so a failure leaves the previous commit as the latest. Returns the new
+    commit number.
+    """
     current = latest_commit(spark, root)
     nxt = 1 if current is None else current + 1
-    merged = merge_open(read_open(spark, root, current), batch)
+    merged = merge_batches(read_open(spark, root, current), batches)
     out = merged.withColumn("kind", F.when(F.col("_closed"), F.lit("closed")).otherwise(F.lit("open"))).drop("_closed")
     out.write.mode("overwrite").partitionBy("kind").parquet(f"{root}/data/v={nxt}")
     commit = spark.createDataFrame([(nxt, datetime.now())], "version long, committed_at timestamp")
@@ -190,6 +209,11 @@ def snapshot(spark: SparkSession, batch: DataFrame, root: str) -> int:
     return nxt
 
 
+def snapshot(spark: SparkSession, batch: DataFrame, root: str) -> int:
+    """Merges one batch (one row per key) into the history at ``root``; returns the commit."""
+    return apply_batches(spark, batch.withColumn("_seq", F.lit(1)), root)
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """The open version of every key."""
     return history.where(F.col("dbt_valid_to").isNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import clean_string, round_money
 from tillroll.operators.ranking import line_amount, top_n_per_group
-from tillroll.operators.ranks import count_smaller
+from tillroll.operators.ranks import count_smaller_many
 
 RFM_KEYS = ["CustomerID", "Country"]
 
@@ -131,6 +131,8 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
     (older purchases). Equal values get equal scores. Positions come from a
     distributed rank (see ``count_smaller``), never from a single-partition window.
     """
+    # The staged customers feed the quantiles, the ranks and the joins: computed once.
+    staged = staged.persist()
     # Two scalars, read once: the reference time and the number of customers.
     stats = staged.agg(
         F.max("LastPurchaseRecency").alias("latest"), F.count(F.lit(1)).alias("n")
@@ -145,9 +147,7 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.col("LastPurchaseRecency"), t)
     base = staged.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     base = base.withColumn("_neg_recency", -F.col("recency_days"))
-    counted = count_smaller(base, "Frequency", "_f_lt")
-    counted = count_smaller(counted, "Monetary", "_m_lt")
-    scored = count_smaller(counted, "_neg_recency", "_r_lt")
+    scored = count_smaller_many(base, {"Frequency": "_f_lt", "Monetary": "_m_lt", "_neg_recency": "_r_lt"})
 
     def score(c: str) -> Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / F.lit(n))).cast("int")

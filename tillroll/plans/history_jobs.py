@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, history, rfm
+from tillroll.operators import cleaning, history, ranking
 from tillroll.session import run_dir
 from tillroll.sources import tables
 
@@ -23,20 +23,23 @@ HISTORY_CUTS = [datetime(2022, 7, 1), datetime(2023, 1, 1), None]
 
 
 def replay_loads(spark: SparkSession, loads: DataFrame, root: str) -> DataFrame:
-    """Applies each warehouse load, in LoadId order, to the history at ``root``.
+    """Applies every warehouse load, in LoadId order, to the history at ``root``.
 
-    Each load is reduced to one row per customer first: null ids are set aside and
-    counted, exact repeats collapse, and the latest purchase wins. Re-applying a load
-    adds no versions. Returns the full history after the last load.
+    Within a load, rows with a null CustomerID are set aside (and counted) and the
+    latest purchase represents a customer; exact repeated rows pick the same winner.
+    All loads are applied in one commit by a single window pass per customer, which
+    gives the same versions as applying them one at a time. Re-applying loads that
+    are already in the history adds no versions.
     """
-    load_ids = [r[0] for r in loads.select("LoadId").distinct().orderBy("LoadId").collect()]
-    for load_id in load_ids:
-        rows = loads.where(F.col("LoadId") == F.lit(load_id))
-        batch, set_aside = history.one_row_per_customer(rows, collapse_repeats=True)
-        skipped = set_aside.count()
-        if skipped:
-            log.warning("load %s: %d rows without CustomerID set aside", load_id, skipped)
-        history.snapshot(spark, batch, root)
+    observed = Observation("set_aside")
+    keyed = loads.withColumn(history.KEY, F.col("CustomerID").cast("bigint")).observe(
+        observed, F.count_if(F.col(history.KEY).isNull()).alias("rows")
+    )
+    batches = keyed.where(F.col(history.KEY).isNotNull()).select(*history.VALUE_COLUMNS, F.col("LoadId").alias("_seq"))
+    history.apply_batches(spark, batches, root)
+    skipped = observed.get.get("rows", 0)
+    if skipped:
+        log.warning("%d load rows without CustomerID set aside", skipped)
     return history.read_history(spark, root)
 
 
@@ -57,12 +60,37 @@ def scd2_as_of(spark: SparkSession, folder: str, t: datetime = AS_OF) -> DataFra
 
 
 def history_from_lines(spark: SparkSession, strict_lines: DataFrame, root: str, cuts=HISTORY_CUTS) -> DataFrame:
-    """Replays growing cuts of cleaned lines (InvoiceDate before each bound) through
-    the snapshot rules, each cut reduced to RFM rows and then one row per customer."""
-    for bound in cuts:
-        cut = strict_lines if bound is None else strict_lines.where(F.col("InvoiceDate") < F.lit(bound).cast("timestamp_ntz"))
-        batch, _ = history.one_row_per_customer(rfm.customer_rfm(cut))
-        history.snapshot(spark, batch, root)
+    """Replays growing cuts of cleaned lines (InvoiceDate before each bound, the last
+    cut taking every line) through the snapshot rules.
+
+    Each line is tagged with the first cut containing it and aggregated once per
+    (customer, country, cut); running sums over cuts then give every cut's RFM rows
+    exactly, without scanning the lines once per cut. A (customer, country) with no
+    new line in a cut is left out of that cut: its values equal an earlier cut's, so
+    its purchase time cannot exceed the history's and it could not open a version.
+    """
+    segment = F.lit(len(cuts))
+    for i, bound in reversed(list(enumerate(cuts))):
+        if bound is not None:
+            segment = F.when(F.col("InvoiceDate") < F.lit(bound).cast("timestamp_ntz"), F.lit(i + 1)).otherwise(segment)
+    parts = strict_lines.withColumn("_seg", segment).groupBy("CustomerID", "Country", "_seg").agg(
+        F.sum(ranking.line_amount()).alias("_m"),
+        F.count(F.lit(1)).alias("_f"),
+        F.max("InvoiceDate").alias("_t"),
+    )
+    running = Window.partitionBy("CustomerID", "Country").orderBy("_seg").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = parts.select(
+        "CustomerID",
+        "Country",
+        F.col("_seg").alias("_seq"),
+        F.sum("_m").over(running).cast("double").alias("Monetary"),
+        F.sum("_f").over(running).alias("Frequency"),
+        F.max("_t").over(running).alias("LastPurchaseRecency"),
+    )
+    batches = cumulative.withColumn(history.KEY, F.col("CustomerID").cast("bigint")).where(
+        F.col(history.KEY).isNotNull()
+    )
+    history.apply_batches(spark, batches.select(*history.VALUE_COLUMNS, "_seq"), root)
     return history.read_history(spark, root)
 
 
