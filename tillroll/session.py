@@ -14,16 +14,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh scratch folder only in local mode."""
+    """The folder named by ``spark.checkpoint.dir``; only a local-mode session without
+    that setting gets a fresh scratch folder of its own."""
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="tillroll-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
