@@ -313,7 +313,8 @@ def check_unique_customer(loads: DataFrame) -> DataFrame:
 def quality_report(products: DataFrame, customers: DataFrame) -> DataFrame:
     """All fifteen tests as (model, check, column_name, failures, status).
 
-    One aggregate per staged table plus one grouping for uniqueness, unioned.
+    One aggregate over the products and one two-step aggregate over the customers
+    (per key, then total), unioned: each staged table is read once.
     """
 
     def row(model: str, check: str, column: str, failures: Column) -> Column:
@@ -347,14 +348,22 @@ def quality_report(products: DataFrame, customers: DataFrame) -> DataFrame:
             row(PRODUCT_MODEL, "rank_at_most_5", "ProductRank", F.col("rank_over_5")),
         ],
     )
-    c = customers.agg(
-        F.count_if(F.col("CustomerId").isNull()).alias("nn_id"),
+    # Customers in one pass: per-key counts first (which also gives uniqueness),
+    # then one global sum of them.
+    per_key = customers.groupBy("CustomerId").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("Country").isNull()).alias("nn_country"),
         F.count_if(F.col("Monetary").isNull()).alias("nn_monetary"),
         F.count_if(F.col("Frequency").isNull()).alias("nn_frequency"),
         F.count_if(_outside(F.col("Monetary"), *RANGE_TESTS[2][2:])).alias("rng_monetary"),
         F.count_if(_outside(F.col("Frequency"), *RANGE_TESTS[3][2:])).alias("rng_frequency"),
     )
+    c = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("CustomerId").isNull(), F.col("n"))), F.lit(0)).alias("nn_id"),
+        *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in
+          ("nn_country", "nn_monetary", "nn_frequency", "rng_monetary", "rng_frequency")],
+        F.count_if(F.col("CustomerId").isNotNull() & (F.col("n") > 1)).alias("dups"),
+    )
     c_rows = _inline(
         c,
         [
@@ -362,13 +371,12 @@ def quality_report(products: DataFrame, customers: DataFrame) -> DataFrame:
             row(CUSTOMER_MODEL, "not_null", "Country", F.col("nn_country")),
             row(CUSTOMER_MODEL, "not_null", "Monetary", F.col("nn_monetary")),
             row(CUSTOMER_MODEL, "not_null", "Frequency", F.col("nn_frequency")),
+            row(CUSTOMER_MODEL, "unique", "CustomerId", F.col("dups")),
             row(CUSTOMER_MODEL, "between", "Monetary", F.col("rng_monetary")),
             row(CUSTOMER_MODEL, "between", "Frequency", F.col("rng_frequency")),
         ],
     )
-    u = duplicate_keys(customers, "CustomerId").agg(F.count(F.lit(1)).alias("dups"))
-    u_rows = _inline(u, [row(CUSTOMER_MODEL, "unique", "CustomerId", F.col("dups"))])
-    report = p_rows.unionByName(c_rows).unionByName(u_rows)
+    report = p_rows.unionByName(c_rows)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
