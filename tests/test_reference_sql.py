@@ -46,6 +46,7 @@ PAIRS = [
     ("duplicate_line_report", sql.DUPLICATE_LINE_REPORT_SQL),
     ("description_variants", sql.DESCRIPTION_VARIANTS_SQL),
     ("late_line_report", sql.LATE_LINE_REPORT_SQL),
+    ("cohort_retention", sql.COHORT_RETENTION_SQL),
     ("product_pairs", sql.PRODUCT_PAIRS_SQL),
     ("quarantine_bad_lines", sql.QUARANTINE_BAD_LINES_SQL),
     ("repair_nanosecond_timestamps", sql.REPAIR_NANOSECOND_TIMESTAMPS_SQL),

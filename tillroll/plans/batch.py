@@ -220,6 +220,11 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_line_report(tables.retail_lines(spark, folder), tables.landed_files(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy in each later month."""
+    return reports.cohort_retention(_strict(spark, folder))
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers(_strict(spark, folder))
 

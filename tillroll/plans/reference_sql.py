@@ -443,3 +443,15 @@ SELECT InvoiceNo, StockCode, Description, Quantity,
        UnitPrice, CustomerID, Country,
        make_timestamp((ExportedAt - ((ExportedAt % 1000) + 1000) % 1000) // 1000) AS ExportedAt
 FROM legacy_cleaned"""
+
+COHORT_RETENTION_SQL = "WITH " + STRICT_LINES + """,
+active AS (SELECT DISTINCT CAST(CustomerID AS BIGINT) AS CustomerId,
+                  CAST(date_trunc('month', InvoiceDate) AS DATE) AS month
+           FROM strict WHERE InvoiceDate IS NOT NULL),
+cohorts AS (SELECT CustomerId, min(month) AS cohort_month FROM active GROUP BY CustomerId),
+counts AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+                  count(*) AS customers
+           FROM active a JOIN cohorts c USING (CustomerId) GROUP BY 1, 2)
+SELECT k.cohort_month, k.months_since, k.customers, s.customers AS cohort_size,
+       k.customers / s.customers AS retention
+FROM counts k JOIN counts s ON s.cohort_month = k.cohort_month AND s.months_since = 0"""
