@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import materialize
 
 
 def min_count(n_baskets: int, share_per_mille: int, floor: int = 2) -> int:
@@ -37,9 +37,8 @@ def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, Da
     counts, number of baskets). ``items`` is the output of ``basket_items``. The mined
     sets are checkpointed to the shared folder, so later use does not mine again.
     """
-    shared_dir(items.sparkSession)
     # The (invoice, product) pairs are read several times: written once to the shared folder.
-    items = items.checkpoint()
+    items = materialize(items)
     n_baskets = items.select("InvoiceNo").distinct().count()
     threshold = min_count(n_baskets, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
@@ -55,7 +54,7 @@ def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, Da
         sets = model.freqItemsets.where(F.col("freq") >= threshold).select(
             F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
         )
-        sets = sets.checkpoint(eager=True)
+        sets = materialize(sets)
     finally:
         baskets.unpersist()
     return sets, counts, n_baskets
@@ -111,14 +110,13 @@ def product_pairs(lines: DataFrame, share_per_mille: int = 5) -> DataFrame:
     Spark sums the per-task counts. No list of the pairs inside a basket is made.
     """
     spark = lines.sparkSession
-    shared_dir(spark)
-    items = basket_items(lines).checkpoint()
+    items = materialize(basket_items(lines))
     n = items.select("InvoiceNo").distinct().count()
     threshold = min_count(n, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = counts.where(F.col("baskets") >= threshold)
     # Products numbered in code order, so a < b in number means a < b in code.
-    index = frequent.withColumn("idx", (F.row_number().over(Window.orderBy("StockCode")) - 1).cast("int")).checkpoint()
+    index = materialize(frequent.withColumn("idx", (F.row_number().over(Window.orderBy("StockCode")) - 1).cast("int")))
     n_items = index.count()
     if n_items < 2:
         return spark.createDataFrame(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import clean_string, round_money
 from tillroll.operators.ranking import line_amount, top_n_per_group
 from tillroll.operators.ranks import count_smaller_many
+from tillroll.session import materialize
 
 RFM_KEYS = ["CustomerID", "Country"]
 
@@ -132,7 +133,7 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
     distributed rank (see ``count_smaller``), never from a single-partition window.
     """
     # The staged customers feed the quantiles, the ranks and the joins: computed once.
-    staged = staged.persist()
+    staged = materialize(staged)
     # Two scalars, read once: the reference time and the number of customers.
     stats = staged.agg(
         F.max("LastPurchaseRecency").alias("latest"), F.count(F.lit(1)).alias("n")
