@@ -50,7 +50,12 @@ def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, Da
         if mined_over == 0:
             empty = items.sparkSession.createDataFrame([], "items array<string>, freq bigint")
             return empty, counts, n_baskets
-        model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / mined_over, minConfidence=1.0).fit(baskets)
+        # Conditional trees are grown per item group: spread them over all task slots,
+        # whatever number of partitions the basket grouping ended with.
+        parts = max(baskets.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
+        model = FPGrowth(
+            itemsCol="items", minSupport=(threshold - 0.5) / mined_over, minConfidence=1.0, numPartitions=parts
+        ).fit(baskets)
         sets = model.freqItemsets.where(F.col("freq") >= threshold).select(
             F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
         )
