@@ -123,3 +123,18 @@ def test_marts_exact(spark, raw):
     assert all(rows[c].CustomerCount is None for c in ("UNITED KINGDOM", "FRANCE", "NORWAY"))
     matched = {r.Country for r in tiers.collect() if r.Tier is not None}
     assert matched == {"USA"}
+
+
+def test_bad_dates_fail_only_when_kept(spark):
+    # Made-up lines: one bad date on a kept line, one on a line cleaning drops.
+    schema = ("InvoiceNo string, StockCode string, Description string, Quantity bigint, InvoiceDate string, "
+              "UnitPrice double, CustomerID double, Country string, FileId bigint")
+    dropped = spark.createDataFrame([("1", "A", "Mug", -1, "13/45/2011 9:00", 1.0, 1.0, "France", 1)], schema)
+    assert cleaning.clean_strict(dropped).count() == 0
+    kept = spark.createDataFrame([("2", "A", "Mug", 1, "13/45/2011 9:00", 1.0, 1.0, "France", 1),
+                                  ("3", "B", "Cup", 1, "1/2/2011 9:00", 1.0, 1.0, "France", 1)], schema)
+    with pytest.raises(Exception):
+        cleaning.clean_strict(kept).collect()
+    cleaned, rejected = cleaning.quarantine_lines(kept)
+    assert [r.reason for r in rejected.collect()] == ["date_unparseable"]
+    assert [r.InvoiceNo for r in cleaned.collect()] == ["3"]

@@ -45,8 +45,12 @@ def token_to_null(c: Column | str, token: str = NA_TOKEN) -> Column:
 
 
 def parse_invoice_time(c: Column | str, pattern: str = INVOICE_DATE_PATTERN) -> Column:
-    """Parses invoice text into ``timestamp_ntz``; unparseable text raises under ANSI mode."""
-    return F.to_timestamp_ntz(_col(c), F.lit(pattern))
+    """Parses invoice text into ``timestamp_ntz``; non-null text that does not parse
+    fails the query, with or without ANSI mode. Null stays null."""
+    c = _col(c)
+    parsed = F.to_timestamp_ntz(c, F.lit(pattern))
+    message = F.concat(F.lit("unparseable InvoiceDate: "), c)
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def invoice_time_unparseable(c: Column | str, pattern: str = INVOICE_DATE_PATTERN) -> Column:
