@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, history, ranking
@@ -31,13 +31,11 @@ def replay_loads(spark: SparkSession, loads: DataFrame, root: str) -> DataFrame:
     gives the same versions as applying them one at a time. Re-applying loads that
     are already in the history adds no versions.
     """
-    observed = Observation("set_aside")
-    keyed = loads.withColumn(history.KEY, F.col("CustomerID").cast("bigint")).observe(
-        observed, F.count_if(F.col(history.KEY).isNull()).alias("rows")
-    )
+    keyed = loads.withColumn(history.KEY, F.col("CustomerID").cast("bigint"))
     batches = keyed.where(F.col(history.KEY).isNotNull()).select(*history.VALUE_COLUMNS, F.col("LoadId").alias("_seq"))
     history.apply_batches(spark, batches, root)
-    skipped = observed.get.get("rows", 0)
+    # Counted with a one-column scan (the filter reaches the Parquet reader).
+    skipped = loads.where(F.col("CustomerID").isNull()).count()
     if skipped:
         log.warning("%d load rows without CustomerID set aside", skipped)
     return history.read_history(spark, root)
