@@ -60,11 +60,13 @@ def scd_id(key: Column | str, valid_from: Column | str) -> Column:
 
 def latest_first_order() -> list[Column]:
     """Which row represents a key in a batch: latest purchase, then highest spend
-    (nulls last), then Country ascending."""
+    (nulls last), then Country ascending. Frequency breaks any remaining tie so that a
+    recomputed task (after a lost executor) picks the same row."""
     return [
         F.col(UPDATED_AT).desc_nulls_last(),
         F.col("Monetary").desc_nulls_last(),
         F.col("Country").asc_nulls_last(),
+        F.col("Frequency").desc_nulls_last(),
     ]
 
 
