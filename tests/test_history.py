@@ -66,3 +66,24 @@ def test_bulk_replay_equals_one_load_at_a_time(spark, small_dir, scratch):
     assert keys.where("open != 1").count() == 0
     again = history_jobs.replay_loads(spark, loads, f"{scratch}/bulk")
     assert again.count() == bulk.count()
+
+
+HISTORY_SQL = [
+    ("customer_rfm_snapshot", "CUSTOMER_RFM_SNAPSHOT_SQL"),
+    ("scd2_current_rows", "SCD2_CURRENT_ROWS_SQL"),
+    ("scd2_as_of", "SCD2_AS_OF_SQL"),
+    ("rfm_history_from_batches", "RFM_HISTORY_FROM_BATCHES_SQL"),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,statement", HISTORY_SQL, ids=[h[0] for h in HISTORY_SQL])
+def test_history_jobs_match_sql(spark, folder_name, job, statement):
+    import os
+
+    from tests.compare import assert_same, duck
+    from tests.conftest import data_root
+    from tillroll.plans import reference_sql
+
+    folder = os.path.join(data_root(), folder_name)
+    assert_same(getattr(history_jobs, job)(spark, folder), duck(folder), getattr(reference_sql, statement))

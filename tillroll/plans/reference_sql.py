@@ -455,3 +455,55 @@ counts AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.mont
 SELECT k.cohort_month, k.months_since, k.customers, s.customers AS cohort_size,
        k.customers / s.customers AS retention
 FROM counts k JOIN counts s ON s.cohort_month = k.cohort_month AND s.months_since = 0"""
+
+
+def _history(picked_source: str) -> str:
+    """Versions from per-batch rows (CustomerId, values, _seq): a row is kept for a key
+    when it is the key's first, or when its update time is later than every earlier
+    row's (and the first had one); each kept row is closed by the next kept row."""
+    return f""",
+picked AS (
+  SELECT * FROM {picked_source}
+  QUALIFY row_number() OVER (PARTITION BY CustomerId, _seq ORDER BY LastPurchaseRecency DESC NULLS LAST,
+          Monetary DESC NULLS LAST, Country ASC NULLS LAST, Frequency DESC NULLS LAST) = 1),
+flagged AS (
+  SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY _seq) AS rn,
+         max(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+         first_value(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_t
+  FROM picked),
+versions AS (
+  SELECT CustomerId, Country, Monetary, Frequency, LastPurchaseRecency,
+         md5(CAST(CustomerId AS VARCHAR) || '|' ||
+             coalesce(strftime(LastPurchaseRecency, '%Y-%m-%d %H:%M:%S.%f'), '')) AS dbt_scd_id,
+         LastPurchaseRecency AS dbt_updated_at, LastPurchaseRecency AS dbt_valid_from,
+         lead(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq) AS dbt_valid_to
+  FROM flagged
+  WHERE rn = 1 OR (first_t IS NOT NULL AND LastPurchaseRecency > prev_max))"""
+
+
+_LOAD_ROWS = """
+load_rows AS (
+  SELECT CAST(CustomerID AS BIGINT) AS CustomerId, Country, Monetary, Frequency, LastPurchaseRecency,
+         LoadId AS _seq
+  FROM rfm_loads WHERE CustomerID IS NOT NULL)"""
+
+CUSTOMER_RFM_SNAPSHOT_SQL = "WITH " + _LOAD_ROWS + _history("load_rows") + "\nSELECT * FROM versions"
+
+SCD2_CURRENT_ROWS_SQL = "WITH " + _LOAD_ROWS + _history("load_rows") + "\nSELECT * FROM versions WHERE dbt_valid_to IS NULL"
+
+SCD2_AS_OF_SQL = "WITH " + _LOAD_ROWS + _history("load_rows") + """
+SELECT * FROM versions
+WHERE dbt_valid_from <= TIMESTAMP '2023-01-01 00:00:00'
+  AND (dbt_valid_to IS NULL OR TIMESTAMP '2023-01-01 00:00:00' < dbt_valid_to)"""
+
+RFM_HISTORY_FROM_BATCHES_SQL = "WITH " + STRICT_LINES + f""",
+cuts AS (
+  SELECT 1 AS _seq, * FROM strict WHERE InvoiceDate < TIMESTAMP '2022-07-01 00:00:00'
+  UNION ALL SELECT 2, * FROM strict WHERE InvoiceDate < TIMESTAMP '2023-01-01 00:00:00'
+  UNION ALL SELECT 3, * FROM strict),
+cut_rows AS (
+  SELECT CAST(CustomerID AS BIGINT) AS CustomerId, Country, CAST(sum({_exact()}) AS DOUBLE) AS Monetary,
+         count(*) AS Frequency, max(InvoiceDate) AS LastPurchaseRecency, _seq
+  FROM cuts GROUP BY CustomerID, Country, _seq)""" + _history("cut_rows") + "\nSELECT * FROM versions"
