@@ -507,3 +507,12 @@ cut_rows AS (
   SELECT CAST(CustomerID AS BIGINT) AS CustomerId, Country, CAST(sum({_exact()}) AS DOUBLE) AS Monetary,
          count(*) AS Frequency, max(InvoiceDate) AS LastPurchaseRecency, _seq
   FROM cuts GROUP BY CustomerID, Country, _seq)""" + _history("cut_rows") + "\nSELECT * FROM versions"
+
+WAREHOUSE_LOAD_SQL = "WITH " + RANKED_STRICT + """,
+counts AS (
+  SELECT 'product_revenue' AS table_name, (SELECT count(*) FROM ranked WHERE Rank <= 5) AS row_count
+  UNION ALL
+  SELECT 'customer_rfm', (SELECT count(*) FROM (SELECT DISTINCT CustomerID, Country FROM strict)))
+SELECT table_name, row_count,
+       CASE WHEN row_count = 0 THEN 'error' WHEN row_count <= 10 THEN 'warning' ELSE 'ok' END AS status
+FROM counts"""
