@@ -52,7 +52,7 @@ def stg_customer_rfm(rfm: DataFrame) -> DataFrame:
     """Staged RFM: integer CustomerId, spend rounded to cents, one row per customer.
 
     A customer who bought in several countries keeps only the row with the largest
-    rounded spend; the other rows' spend is discarded, as the warehouse model does.
+    rounded spend; the other rows' spend is discarded by design (see multi_country_customers).
     The per-customer pick is a ``row_number() = 1`` over already aggregated rows.
     """
     staged = rfm.select(
