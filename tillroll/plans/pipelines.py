@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import ensure_timestamp_ntz
 from tillroll.operators import cleaning, history, marts, quality, ranking, rfm
 from tillroll.session import run_dir
 from tillroll.sources import files, tables
@@ -102,6 +103,12 @@ def quarantine(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 # ---------------------------------------------------------------- transforms
 
 
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """Reads cleaned lines written by an ingest job (or an older export), coercing
+    InvoiceDate to a zoneless timestamp whether it was stored as text or with a zone."""
+    return spark.read.parquet(path).withColumn("InvoiceDate", ensure_timestamp_ntz("InvoiceDate"))
+
+
 def transform_rank_and_rfm(spark: SparkSession, cleaned: str, products_out: str, rfm_out: str) -> DataFrame:
     """Cloud transform over strict-cleaned Parquet: ranked products and customer RFM.
 
@@ -109,7 +116,7 @@ def transform_rank_and_rfm(spark: SparkSession, cleaned: str, products_out: str,
     The two results are small aggregates, so they are persisted between their gate
     and their write instead of being computed twice.
     """
-    lines = spark.read.parquet(cleaned)
+    lines = read_cleaned(spark, cleaned)
     quality.gate_rows(lines, "cleaned_input", INPUT_FLOOR)
     ranked = ranking.top_products(lines, ranking.customer_tier_lookup(spark)).persist()
     customers = rfm.customer_rfm(lines).persist()
@@ -138,7 +145,8 @@ def wait_for_input(spark: SparkSession, path: str, timeout_s: float = 120.0, pol
 
 def local_rank(spark: SparkSession, cleaned: str, output: str, timeout_s: float = 120.0) -> DataFrame:
     """Local ranking job: waits for basic-cleaned input, ranks without defaulting tiers, writes."""
-    lines = wait_for_input(spark, cleaned, timeout_s)
+    wait_for_input(spark, cleaned, timeout_s)
+    lines = read_cleaned(spark, cleaned)
     ranked = ranking.top_products_local(lines, ranking.customer_tier_lookup(spark))
     files.write_parquet(ranked, output)
     return spark.read.parquet(output)
@@ -146,7 +154,7 @@ def local_rank(spark: SparkSession, cleaned: str, output: str, timeout_s: float
 
 def local_rfm(spark: SparkSession, cleaned: str, output: str, show: int = 10) -> DataFrame:
     """Local RFM job over basic-cleaned lines, written sorted by spend; logs the top spenders."""
-    lines = spark.read.parquet(cleaned)
+    lines = read_cleaned(spark, cleaned)
     files.write_parquet(rfm.sort_by_spend(rfm.customer_rfm(lines)), output)
     written = spark.read.parquet(output)
     for row in rfm.top_spenders(written, show).collect():
