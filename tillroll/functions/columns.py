@@ -50,7 +50,8 @@ def parse_invoice_time(c: Column | str, pattern: str = INVOICE_DATE_PATTERN) ->
     c = _col(c)
     parsed = F.to_timestamp_ntz(c, F.lit(pattern))
     message = F.concat(F.lit("unparseable InvoiceDate: "), c)
-    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    # The error branch is reached only when parsing gave null, so text is parsed once.
+    return F.coalesce(parsed, F.when(c.isNotNull(), F.raise_error(message).cast("timestamp_ntz")))
 
 
 def invoice_time_unparseable(c: Column | str, pattern: str = INVOICE_DATE_PATTERN) -> Column:
