@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import languages, leaks, simhash
+from tillroll.llm import bpe, languages, leaks, simhash
 from tillroll.sources.tables import read_table
 
 
@@ -24,3 +26,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return leaks.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens and the bytes that they decode to, as digests. The rank file
+    lies in the folder that TOKENIZER_DIR names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = bpe.Vocabulary.load(spark, f"file://{path}")
+    tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    tokens = tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return bpe.decode(tokens, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
