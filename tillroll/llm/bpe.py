@@ -10,6 +10,7 @@ encoded once.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ from tillroll.llm.columns import passed_on, pieces, rest
 
 #: How texts are split into words that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No match of PATTERN reaches from one of these into the next.
-UNIT = r"\s*\S+|\s+"
+#: No match of PATTERN reaches from one of these into the next. Unlike the separators 1C to 1F,
+#: which re counts as white space, it has what PATTERN takes for that.
+UNIT = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Texts are encoded together up to about this size, decoded up to so many tokens.
 CHUNK_BYTES, CHUNK_TOKENS = 16_000_000, 1_000_000
 #: Words in one query.
@@ -140,7 +142,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN) -> D
         con = vocabulary.connect()
         known = {token: i for i, token in enumerate(vocabulary.tokens) if token}
         single = np.array([known[bytes([i])] for i in range(256)], np.int32)
-        units_of, words_of = regex.compile(UNIT).findall, regex.compile(pattern).findall
+        units_of, words_of = re.compile(UNIT).findall, regex.compile(pattern).findall
         for batch in _chunks(batches):
             units: dict[str, int] = defaultdict(count().__next__)
             rows = [np.fromiter(map(units.__getitem__, units_of(x.as_py() or "")), np.int64) for x in batch["text"]]
@@ -151,9 +153,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN) -> D
                 ends.append(len(flat))
             parts, bounds = np.fromiter(map(words.__getitem__, flat), np.int64, len(flat)), np.array(ends)
             ids, starts = _encoded(con, [word.encode() for word in words], known, single)
-            size = np.r_[0, np.cumsum(np.diff(starts)[parts])]
+            bounds = np.r_[0, np.cumsum(np.diff(starts)[parts])][bounds]
             ids = _ragged(ids.astype("<u4"), starts, parts)
-            out = [_ragged(ids, size[bounds], row).tobytes() for row in rows]
+            out = [_ragged(ids, bounds, row).tobytes() for row in rows]
             yield pa.RecordBatch.from_pydict(rest(batch, "text") | {"ids": pa.array(out, pa.binary())})
 
     return docs.mapInArrow(run, passed_on(docs, "text", "ids binary"))
