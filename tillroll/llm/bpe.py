@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: which re counts as white space, it has what PATTERN takes for that.
 UNIT = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Texts are encoded together up to about this size, decoded up to so many tokens.
-CHUNK_BYTES, CHUNK_TOKENS = 16_000_000, 1_000_000
+CHUNK_BYTES, CHUNK_TOKENS = 10_000_000, 1_000_000
 #: Words in one query.
 QUERY_WORDS = 50_000
 
@@ -79,7 +79,7 @@ class Vocabulary:
         return cls(tokens, np.array(pairs, np.int32).reshape(-1, 3))
 
     def connect(self) -> duckdb.DuckDBPyConnection:
-        con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         sizes = np.array([len(x) for x in self.tokens])
         a, b, c = self.pairs.T
         given = pa.table({"a": a, "b": b, "step": (c.astype(np.int64) << 46) + sizes[a]})

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, simhash
+from tillroll.llm import bpe, languages, leaks, line_rules, secrets, simhash
 from tillroll.sources.tables import read_table
 
 
@@ -36,3 +36,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     tokens = tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return bpe.decode(tokens, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's line statistics and whether it survives line-by-line cleaning."""
+    return line_rules.line_quality(read_table(spark, folder, "documents")).drop("cleaned")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the known formats, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.log_ratios(secrets.labelled_tokens(docs)))
+    count = lambda name: F.size(F.filter("known", lambda x: x["name"] == name)).cast("long").alias(f"n_{name}")
+    digest = F.sha2(secrets.listed(F.col("known")).cast("binary"), 256)
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest.alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
