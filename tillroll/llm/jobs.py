@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, line_rules, secrets, simhash
+from tillroll.llm import bpe, languages, leaks, line_rules, secrets, simhash, weak_labels
 from tillroll.sources.tables import read_table
 
 
@@ -28,14 +28,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens and the bytes that they decode to, as digests. The rank file
-    lies in the folder that TOKENIZER_DIR names."""
+def vocabulary(spark: SparkSession) -> bpe.Vocabulary:
+    """The vocabulary for many languages in the folder that TOKENIZER_DIR names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = bpe.Vocabulary.load(spark, f"file://{path}")
-    tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return bpe.Vocabulary.load(spark, f"file://{path}")
+
+
+def round_trip(docs: DataFrame, words: bpe.Vocabulary) -> DataFrame:
+    """Every document's tokens and the bytes that they decode to, as digests."""
+    tokens = bpe.encode(docs.select("doc_id", "text"), words)
     tokens = tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
-    return bpe.decode(tokens, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+    return bpe.decode(tokens, words).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes and decodes every document."""
+    return round_trip(read_table(spark, folder, "documents"), vocabulary(spark))
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +58,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda name: F.size(F.filter("known", lambda x: x["name"] == name)).cast("long").alias(f"n_{name}")
     digest = F.sha2(secrets.listed(F.col("known")).cast("binary"), 256)
     return found.select("doc_id", count("assign"), count("access"), count("hex"), digest.alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def weak_label_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality and toxicity, learned from heuristics without labels."""
+    return weak_labels.scores(read_table(spark, folder, "documents"))

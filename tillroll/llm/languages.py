@@ -214,3 +214,13 @@ def languages(docs: DataFrame, per_language: int = 400) -> DataFrame:
     of :func:`detect` and ``held_out``."""
     models = train(labelled_sample(docs, ~held_out(), per_language))
     return detect(docs.select("doc_id", "text"), models).withColumn("held_out", held_out())
+
+
+def in_known_language(docs: DataFrame, per_language: int = 400) -> DataFrame:
+    """The rows of ``docs`` whose text is like one of the languages that their labels name,
+    with all their columns. Without any labelled text nothing can be told, and all stay."""
+    models = train(labelled_sample(docs, F.lit(True), per_language))
+    if models is None:
+        return docs
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return detect(rows, models).where("accepted").select("row.*")

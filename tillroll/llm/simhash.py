@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import star_components
@@ -167,3 +167,17 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
     lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
     members = grouped.join(lowest, "root").select("fp", "component_id")
     return marked.join(members, "fp")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...) without near-duplicates: of each group the row
+    with the smallest doc_id stays, of equal rows one. All columns are kept."""
+    columns = docs.columns
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    found = simhash_groups(keyed.select("key", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text")), shingle, radius)
+    # Groups whose documents all lack a doc_id have no component_id; their fingerprints tell them apart.
+    group = F.coalesce(F.col("component_id"), F.col("fp")).alias("g"), F.col("component_id").isNull().alias("unnamed")
+    first = found.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("least")).select("least.key")
+    equal = Window.partitionBy("key").orderBy("key")
+    kept = keyed.join(first, "key", "left_semi").withColumn("n", F.row_number().over(equal)).where("n = 1")
+    return kept.select("row.*").select(columns)
