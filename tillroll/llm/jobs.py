@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, line_rules, secrets, simhash, weak_labels
+from tillroll.llm import bpe, languages, leaks, line_rules, ngram_scores, repeats, secrets, simhash, weak_labels
 from tillroll.sources.tables import read_table
 
 
@@ -63,3 +63,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def weak_label_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality and toxicity, learned from heuristics without labels."""
     return weak_labels.scores(read_table(spark, folder, "documents"))
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual every document's words are, by the counts of all others."""
+    return ngram_scores.backoff_scores(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat passages of earlier ones, and what is left."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

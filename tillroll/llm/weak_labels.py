@@ -20,8 +20,13 @@ from tillroll.session import materialize
 
 U64 = np.uint64
 BITS = 16
-#: English insults; a few in a text mark it as toxic.
-INSULTS = "idiot moron stupid loser scum trash pathetic worthless disgusting clown dumb fool imbecile garbage filth"
+#: Insults in English, German, French and Spanish; a few in a text mark it as toxic.
+INSULTS = (
+    "idiot moron stupid loser scum trash pathetic worthless disgusting clown dumb fool imbecile garbage filth "
+    "dumm dummkopf trottel versager abschaum müll erbärmlich wertlos widerlich ekelhaft depp "
+    "stupide crétin abruti imbécile ordure minable déchet nul dégoûtant pathétique débile raclure "
+    "idiota estúpido imbécil basura escoria patético inútil asqueroso payaso perdedor tonto"
+)
 
 
 def vote(yes: Column, no: Column) -> Column:
@@ -44,7 +49,7 @@ def quality_votes() -> Column:
 def toxic_votes() -> Column:
     """Votes on ``text``: insults from either half of the list, and insults of any kind."""
     names = INSULTS.split()
-    hits = lambda some: F.size(F.regexp_extract_all("text", F.lit(rf"(?i)\b({'|'.join(some)})\b"), F.lit(0)))
+    hits = lambda some: F.size(F.regexp_extract_all("text", F.lit(rf"(?iU)\b({'|'.join(some)})\b"), F.lit(0)))
     even, odd = hits(names[::2]), hits(names[1::2])
     return F.array(vote(even > 0, even == 0), vote(odd > 0, odd == 0), vote(even + odd > 1, even + odd == 0))
 
@@ -97,9 +102,10 @@ def raw_scores(weights: np.ndarray, found: np.ndarray, bounds: np.ndarray, share
     return np.clip(total + shares @ weights[-4:-1] + weights[-1], -50, 50)
 
 
-def fit(found: np.ndarray, bounds: np.ndarray, shares: np.ndarray, labels: np.ndarray, steps: int = 200) -> np.ndarray:
+def fit(found: np.ndarray, bounds: np.ndarray, shares: np.ndarray, labels: np.ndarray, prior: float, steps: int = 200) -> np.ndarray:
     """Weights of a logistic model, by gradient steps that are longer for rarer features;
-    what fewer than 20 texts have is left out. Both labels weigh the same."""
+    what fewer than 20 texts have is left out. Both labels weigh
+    the same, and then the constant is set for a share ``prior`` of label 1."""
     common = np.bincount(found, minlength=1 << BITS) >= 20
     own, each = owner(bounds), 1 / np.sqrt(np.maximum(np.diff(bounds), 1))
     weight = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
@@ -109,18 +115,21 @@ def fit(found: np.ndarray, bounds: np.ndarray, shares: np.ndarray, labels: np.nd
         slope = np.r_[np.bincount(found, (error * each)[own], 1 << BITS) * common, error @ shares, error.sum()] + 1e-6 * weights
         seen += slope**2
         weights -= 0.5 * slope / np.sqrt(seen)
+    share = np.clip(prior, 0.001, 0.999)
+    weights[-1] += np.log(share / (1 - share))
     return weights
 
 
-def chosen(voted: DataFrame, column: str, prior: float, sample: int) -> tuple[DataFrame, dict[tuple[int, ...], float]]:
-    """The keys of at most ``sample`` texts of either label, and the label of each pattern."""
+def chosen(voted: DataFrame, column: str, prior: float, sample: int) -> tuple[DataFrame, dict[tuple[int, ...], float], float]:
+    """The keys of at most ``sample`` texts, half of each label, the label of each pattern, and
+    the share of label 1."""
     patterns = {tuple(r[column]): r["count"] for r in voted.groupBy(column).count().collect()}
     label = posteriors(patterns, prior)
     good = [F.array(*map(F.lit, k)) for k, p in label.items() if p > 0.5]
     is_good = F.array_contains(F.array(*good), F.col(column)) if good else F.lit(False)
     keys = voted.select("key", is_good.alias("good")).distinct()
     half = lambda rows: rows.select("key").orderBy("key").limit(sample // 2)
-    return half(keys.where("good")).union(half(keys.where("not good"))), label
+    return half(keys.where("good")).union(half(keys.where("not good"))), label, sum(label[k] * n for k, n in patterns.items()) / max(sum(patterns.values()), 1)
 
 
 def train(docs: DataFrame, sample: int) -> list[np.ndarray]:
@@ -128,15 +137,15 @@ def train(docs: DataFrame, sample: int) -> list[np.ndarray]:
     key = F.xxhash64("text").alias("key")
     voted = materialize(docs.select(key, quality_votes().alias("quality"), toxic_votes().alias("toxic")))
     picks = [chosen(voted, "quality", 0.8, sample), chosen(voted, "toxic", 0.1, sample)]
-    picks = [({r.key for r in keys.collect()}, label) for keys, label in picks]
+    picks = [({r.key for r in keys.collect()}, label, share) for keys, label, share in picks]
     ids = docs.sparkSession.createDataFrame([(x,) for x in picks[0][0] | picks[1][0]], "key long")
     texts = docs.select(key, "text").join(F.broadcast(ids), "key").groupBy("key").agg(F.first("text").alias("text"))
     rows = texts.join(voted.dropDuplicates(["key"]), "key").orderBy("key").toArrow()
     models = []
-    for (keys, label), column in zip(picks, ("quality", "toxic")):
+    for (keys, label, share), column in zip(picks, ("quality", "toxic")):
         some = rows.filter(pa.array([k in keys for k in rows["key"].to_pylist()], pa.bool_()))
         found = features(some["text"].combine_chunks()) if len(some) else None
-        models.append(np.zeros((1 << BITS) + 4) if found is None else fit(*found, np.array([label[tuple(x)] for x in some[column].to_pylist()])))
+        models.append(np.zeros((1 << BITS) + 4) if found is None else fit(*found, np.array([label[tuple(x)] for x in some[column].to_pylist()]), share))
     return models
 
 
