@@ -38,10 +38,11 @@ def order_keys(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(LAST_KEY).to_numpy()
 
 
-def packed(g: int, buckets: int, keys: np.ndarray, more: Arrays) -> pa.Table:
-    """A row for each bucket with its part of ``keys`` (ascending) and of the arrays beside
-    them. The remainder of a key names its bucket."""
-    bucket = (keys % U64(buckets)).astype(np.int64)
+def packed(g: int, buckets: int, keys: np.ndarray, more: Arrays, bucket: np.ndarray | None = None) -> pa.Table:
+    """A row for each bucket with its part of ``keys`` and of the arrays beside them. Unless
+    ``bucket`` is given, the remainder of a key names its bucket."""
+    if bucket is None:
+        bucket = (keys % U64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     used, at = np.unique(bucket[order], return_index=True)
     ends = np.r_[at[1:], len(order)]
@@ -88,3 +89,21 @@ def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing:
     order = np.argsort(keys)
     at = np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)
     return np.where(keys[order[at]] == wanted, values[order[at]], missing)
+
+
+def least_docs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the smallest doc of each, and whether it has others."""
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+    ends = np.r_[heads[1:], len(keys)] - 1
+    return keys[heads], docs[heads], docs[heads] != docs[ends] if len(heads) else np.zeros(0, bool)
+
+
+def earlier(arrays: Arrays, row: np.ndarray) -> tuple[np.ndarray, Arrays]:
+    """The entries whose key a smaller doc has in another group, with the smallest."""
+    keys, back = np.unique(arrays["keys"], return_inverse=True)
+    least = np.full(len(keys), np.iinfo(np.int64).max)
+    np.minimum.at(least, back, arrays["docs"])
+    which = np.flatnonzero(least[back] < arrays["docs"])
+    return which, {"docs": least[back[which]]}

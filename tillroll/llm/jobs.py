@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, line_rules, ngram_scores, repeats, secrets, simhash, weak_labels
+from tillroll.llm import bpe, languages, leaks, line_rules, ngram_scores, repeats, secrets, simhash, suffixes, weak_labels
 from tillroll.sources.tables import read_table
 
 
@@ -74,3 +74,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat passages of earlier ones, and what is left."""
     found = repeats.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat earlier strings of 100 bytes, and what is left."""
+    found = suffixes.without_repeated_strings(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.llm.columns import owner, rolling, texts, word_hashes, words
-from tillroll.llm.exchange import answered, grouped, looked_up, order_keys, packed, together, unpacked
+from tillroll.llm.exchange import answered, earlier, grouped, least_docs, looked_up, order_keys, packed, together, unpacked
 
 U64 = np.uint64
 
@@ -27,15 +27,6 @@ def _runs(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np
     return at, found[at]
 
 
-def _least(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, the smallest doc of each, and whether it has others."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-    ends = np.r_[heads[1:], len(keys)] - 1
-    return keys[heads], docs[heads], docs[heads] != docs[ends] if len(heads) else np.zeros(0, bool)
-
-
 def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = texts(table["text"].combine_chunks())
     starts, ends, first = words(data, offsets)
@@ -59,7 +50,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         at, runs = _runs(hashes, first, half)
         own = owner(first)
         block = (at - first[own[at]]) % half == 0
-        keys, _, several = _least(runs, order_keys(table)[own[at]])
+        keys, _, several = least_docs(runs, order_keys(table)[own[at]])
         flags = np.isin(keys, runs[block]).astype(np.uint8) + np.uint8(2) * several
         return packed(table["g"][0].as_py(), buckets, keys, {"flags": flags})
 
@@ -81,21 +72,14 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         near = np.cumsum(near) > 0
         at, runs = _runs(hashes, first, window)
         some = near[at]
-        keys, least, _ = _least(runs[some], order_keys(table)[owner(first)[at[some]]])
+        keys, least, _ = least_docs(runs[some], order_keys(table)[owner(first)[at[some]]])
         return packed(table["g"][0].as_py(), buckets, keys, {"docs": least})
 
-    def earlier(arrays: dict, row: np.ndarray) -> tuple[np.ndarray, dict]:
-        keys, back = np.unique(arrays["keys"], return_inverse=True)
-        least = np.full(len(keys), np.iinfo(np.int64).max)
-        np.minimum.at(least, back, arrays["docs"])
-        which = np.flatnonzero(least[back] < arrays["docs"])
-        return which, {"docs": least[back[which]]}
-
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         data, starts, ends, first, hashes = _words(table)
         at, runs = _runs(hashes, first, window)
         docs = order_keys(table)[owner(first)[at]]
-        keys, least, _ = _least(runs, docs)
+        keys, least, _ = least_docs(runs, docs)
         far, _ = unpacked(found, {"keys": U64, "docs": np.int64})
         least = np.minimum(least, looked_up(far["keys"], far["docs"], keys, np.iinfo(np.int64).max))
         gone = at[least[np.searchsorted(keys, runs)] < docs]
