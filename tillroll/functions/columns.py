@@ -6,6 +6,8 @@ so everything stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -121,3 +123,9 @@ def nanos_to_micros_ntz(c: Column | str) -> Column:
     whole = (c - F.pmod(c, F.lit(1000))).cast("decimal(20,0)")
     micros = (whole / F.lit(1000)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def zoneless(t: datetime | str | None) -> Column:
+    """A ``timestamp_ntz`` literal that reads the same in every session time zone. A Python
+    ``datetime`` given to ``F.lit`` would be a moment in the machine's zone instead."""
+    return F.lit(None if t is None else str(t)).cast("timestamp_ntz")

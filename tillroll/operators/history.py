@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import zoneless
 from tillroll.operators.ranking import top_n_per_group
 
 log = logging.getLogger(__name__)
@@ -223,7 +224,7 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, t: datetime | str) -> DataFrame:
     """The version of every key valid at time ``t``: valid_from ≤ t < valid_to (or open)."""
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = zoneless(t)
     return history.where(
         (F.col("dbt_valid_from") <= ts) & (F.col("dbt_valid_to").isNull() | (ts < F.col("dbt_valid_to")))
     )

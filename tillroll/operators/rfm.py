@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import clean_string, round_money
+from tillroll.functions.columns import clean_string, round_money, zoneless
 from tillroll.operators.ranking import line_amount, top_n_per_group
 from tillroll.operators.ranks import count_smaller_many
 from tillroll.session import materialize
@@ -143,7 +143,7 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
         return staged.sparkSession.createDataFrame(
             [], "CustomerId bigint, recency_days int, r_score int, f_score int, m_score int, rfm_cell string"
         )
-    t = F.lit(stats["latest"]).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+    t = zoneless(stats["latest"]) + F.expr("INTERVAL 1 DAY")
     # Whole days between two zoneless timestamps, rounded down (no time zone involved).
     micros = F.timestamp_diff("MICROSECOND", F.col("LastPurchaseRecency"), t)
     base = staged.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("int"))

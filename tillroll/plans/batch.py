@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, cleaning, marts, models, quality, ranking, reports, rfm
+from tillroll.session import materialize
 from tillroll.sources import tables
 
 
@@ -131,8 +132,10 @@ def seed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation report of strict-cleaned lines."""
-    return quality.validate_transactions(_strict(spark, folder))
+    """Validation report of strict-cleaned lines; raises after it when an outcome is an error."""
+    report = materialize(quality.validate_transactions(_strict(spark, folder)))
+    quality.enforce(report)
+    return report
 
 
 def row_count_gate(spark: SparkSession, folder: str) -> DataFrame:

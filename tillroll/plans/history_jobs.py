@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import zoneless
 from tillroll.operators import cleaning, history, ranking
 from tillroll.session import run_dir
 from tillroll.sources import tables
@@ -70,7 +71,7 @@ def history_from_lines(spark: SparkSession, strict_lines: DataFrame, root: str,
     segment = F.lit(len(cuts))
     for i, bound in reversed(list(enumerate(cuts))):
         if bound is not None:
-            segment = F.when(F.col("InvoiceDate") < F.lit(bound).cast("timestamp_ntz"), F.lit(i + 1)).otherwise(segment)
+            segment = F.when(F.col("InvoiceDate") < zoneless(bound), F.lit(i + 1)).otherwise(segment)
     parts = strict_lines.withColumn("_seg", segment).groupBy("CustomerID", "Country", "_seg").agg(
         F.sum(ranking.line_amount()).alias("_m"),
         F.count(F.lit(1)).alias("_f"),
