@@ -38,11 +38,14 @@ def order_keys(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(LAST_KEY).to_numpy()
 
 
-def packed(g: int, buckets: int, keys: np.ndarray, more: Arrays, bucket: np.ndarray | None = None) -> pa.Table:
+def packed(g: int, buckets: int, keys: np.ndarray, more: Arrays, bucket: np.ndarray | None = None, short: bool = False) -> pa.Table:
     """A row for each bucket with its part of ``keys`` and of the arrays beside them. Unless
-    ``bucket`` is given, the remainder of a key names its bucket."""
+    ``bucket`` is given, the remainder of a key names its bucket. ``short`` keys lie
+    below ``buckets << 32``; what is left of them beside the bucket is sent in 32 bits."""
     if bucket is None:
         bucket = (keys % U64(buckets)).astype(np.int64)
+    if short:
+        keys = (keys // U64(buckets)).astype(np.uint32)
     order = np.argsort(bucket, kind="stable")
     used, at = np.unique(bucket[order], return_index=True)
     ends = np.r_[at[1:], len(order)]
@@ -60,14 +63,17 @@ def unpacked(table: pa.Table, kinds: dict[str, type]) -> tuple[Arrays, np.ndarra
     return out, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def answered(questions: DataFrame, kinds: dict[str, type], answer: Callable[[Arrays, np.ndarray], tuple[np.ndarray, Arrays]], names: list[str]) -> DataFrame:
+def answered(questions: DataFrame, kinds: dict[str, type], answer: Callable[[Arrays, np.ndarray], tuple[np.ndarray, Arrays]], names: list[str], buckets: int = 0) -> DataFrame:
     """``answer`` gets all entries of a bucket and their rows, and returns which entries are
-    answered and the arrays ``names`` for them. The result has g, keys and these."""
+    answered and the arrays ``names`` for them. The result has g, keys and these.
+    Short keys (see :func:`packed`) are made whole again with the number of ``buckets``."""
 
     def run(table: pa.Table) -> pa.Table:
         arrays, row = unpacked(table, kinds)
         which, found = answer(arrays, row)
         cuts = np.searchsorted(row[which], np.arange(len(table) + 1))
+        if buckets:
+            arrays["keys"] = arrays["keys"].astype(U64) * U64(buckets) + U64(table["bucket"][0].as_py())
         out = {"g": table["g"]}
         for name, values in {"keys": arrays["keys"][which], **found}.items():
             out[name] = pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())

@@ -49,10 +49,11 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         _, _, _, first, hashes = _words(table)
         at, runs = _runs(hashes, first, half)
         own = owner(first)
+        runs = runs % U64(buckets << 32)
         block = (at - first[own[at]]) % half == 0
         keys, _, several = least_docs(runs, order_keys(table)[own[at]])
         flags = np.isin(keys, runs[block]).astype(np.uint8) + np.uint8(2) * several
-        return packed(table["g"][0].as_py(), buckets, keys, {"flags": flags})
+        return packed(table["g"][0].as_py(), buckets, keys, {"flags": flags}, short=True)
 
     def shared(arrays: dict, row: np.ndarray) -> tuple[np.ndarray, dict]:
         _, back, count = np.unique(arrays["keys"], return_inverse=True, return_counts=True)
@@ -65,7 +66,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             return packed(0, buckets, np.zeros(0, U64), {"docs": np.zeros(0, np.int64)})
         _, _, _, first, hashes = _words(table)
         at, runs = _runs(hashes, first, half)
-        found = at[np.isin(runs, unpacked(hits, {"keys": U64})[0]["keys"])]
+        found = at[np.isin(runs % U64(buckets << 32), unpacked(hits, {"keys": U64})[0]["keys"])]
         near = np.zeros(len(hashes) + 1, np.int64)
         np.add.at(near, np.maximum(found - (window - half), 0), 1)
         np.add.at(near, found + 1, -1)
@@ -96,7 +97,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_words": n.astype(np.int64), "n_removed": (n - left).astype(np.int64), "kept": pa.array(kept, pa.string())})
 
     probes = rows.groupBy("g").applyInArrow(probe, "bucket int, g int, keys binary, flags binary")
-    hits = answered(probes, {"keys": U64, "flags": np.uint8}, shared, [])
+    hits = answered(probes, {"keys": np.uint32, "flags": np.uint8}, shared, [], buckets)
     windows = together(rows, hits, extend, "bucket int, g int, keys binary, docs binary")
     found = answered(windows, {"keys": U64, "docs": np.int64}, earlier, ["docs"])
     return together(rows, found, remove, "doc_id long, n_words long, n_removed long, kept string")
