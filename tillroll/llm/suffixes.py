@@ -142,18 +142,25 @@ def without_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         if len(runs.start):
             far, row = unpacked(found, {"keys": U64, "docs": np.int64})
             one = found["single"].to_numpy().astype(bool)[row] if len(found) else np.zeros(0, bool)
-            start = starts_of(offsets, length)
-            text = np.repeat(runs.text, runs.n)
+            # Strings are equal only if their anchors are: others need no look at single ones.
+            _, back, count = np.unique(runs.anchor, return_inverse=True, return_counts=True)
+            some = (count > 1)[back] | np.isin(runs.whole, far["keys"][~one & (far["docs"] == LAST)])
+            start, n, text = runs.start[some], runs.n[some], np.repeat(runs.text[some], runs.n[some])
+            start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
             own = docs[text]
             hashes = rolling(data.astype(U64) + U64(1), length)[start]
             order = np.argsort(hashes, kind="stable")
             sorted_text, new = text[order], np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+            new = new[: len(start)]
             heads = np.flatnonzero(new)
-            least = np.minimum(np.minimum.reduceat(own[order], heads), looked_up(far["keys"][one], far["docs"][one], hashes[order][heads], LAST))
+            least = np.minimum(np.minimum.reduceat(own[order], heads) if len(heads) else own, looked_up(far["keys"][one], far["docs"][one], hashes[order][heads], LAST))
             before = np.empty(len(start), bool)
-            before[order] = (least[np.cumsum(new) - 1] < own[order]) | np.r_[False, ~new[1:] & (sorted_text[1:] == sorted_text[:-1])]
+            again = np.r_[False, ~new[1:] & (sorted_text[1:] == sorted_text[:-1])][: len(start)]
+            before[order] = (least[np.cumsum(new) - 1] < own[order]) | again
             run = looked_up(far["keys"][~one], far["docs"][~one], runs.whole, LAST)
-            at = start[before | np.repeat(run < docs[runs.text], runs.n)]
+            whole = run < docs[runs.text]
+            n = runs.n[whole]
+            at = np.r_[start[before], np.repeat(runs.start[whole] - np.cumsum(n) + n, n) + np.arange(n.sum())]
             np.add.at(gone, at, 1)
             np.add.at(gone, at + length, -1)
         gone = np.cumsum(gone)[:-1] > 0
