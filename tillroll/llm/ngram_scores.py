@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import owner, rolling, texts, word_hashes, words
-from tillroll.llm.exchange import answered, grouped, looked_up, packed, together, unpacked
+from tillroll.llm.exchange import grouped, looked_up, packed, together, unpacked
 
 U64 = np.uint64
 BACKOFF = 0.4
@@ -55,20 +55,25 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         one, two, _ = _grams(table)
         keys, n = np.unique(np.r_[one, two[two > 0]], return_counts=True)
-        return packed(table["g"][0].as_py(), buckets, keys, {"n": n.astype(np.int32)})
-
-    def total(arrays: dict, row: np.ndarray) -> tuple[np.ndarray, dict]:
-        _, back = np.unique(arrays["keys"], return_inverse=True)
-        sums = np.bincount(back, arrays["n"]).astype(np.int64)[back]
-        which = np.flatnonzero(sums > arrays["n"])  # a group knows what only it has
-        return which, {"n": sums[which]}
+        # 48 bits beside the bucket tell n-grams apart; answers come back in the same order.
+        bucket, rest = (keys % U64(buckets)).astype(np.int64), keys // U64(buckets)
+        more = {"top": (rest >> U64(32) & U64(0xFFFF)).astype(np.uint16), "n": n.astype(np.int32)}
+        return packed(table["g"][0].as_py(), buckets, (rest & U64(0xFFFFFFFF)).astype(np.uint32), more, bucket)
+
+    def total(table: pa.Table) -> pa.Table:
+        arrays, row = unpacked(table, {"keys": np.uint32, "top": np.uint16, "n": np.int32})
+        _, back = np.unique(arrays["keys"].astype(U64) | arrays["top"].astype(U64) << U64(32), return_inverse=True)
+        sums = np.bincount(back, arrays["n"]).astype(np.int32)[back]
+        cuts = np.searchsorted(row, np.arange(len(table) + 1))
+        sums = pa.array([sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table({"g": table["g"], "bucket": table["bucket"], "n": sums})
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         one, two, first = _grams(table)
         own = owner(first)
-        keys, totals = np.unique(np.r_[one, two[two > 0]], return_counts=True)
-        far, _ = unpacked(found, {"keys": U64, "n": np.int64})
-        totals = np.maximum(totals, looked_up(far["keys"], far["n"], keys, 0))
+        keys = np.unique(np.r_[one, two[two > 0]])
+        keys = keys[np.argsort(keys % U64(buckets), kind="stable")]
+        totals = np.frombuffer(b"".join(found.sort_by("bucket")["n"].to_pylist()), np.int32).astype(np.int64)
         word = _others(keys, totals, one, own)
         pair = _others(keys, totals, two, own)
         before = np.r_[np.zeros(min(1, len(word)), np.int64), word[:-1]]
@@ -80,6 +85,6 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         mean = np.bincount(own, value, len(n)) / np.maximum(n, 1)
         return pa.table({"doc_id": table["doc_id"], "n_words": n.astype(np.int64), "score": pa.array(mean, mask=n == 0)})
 
-    counts = rows.groupBy("g").applyInArrow(count, "bucket int, g int, keys binary, n binary")
-    totals = answered(counts, {"keys": U64, "n": np.int32}, total, ["n"])
+    counts = rows.groupBy("g").applyInArrow(count, "bucket int, g int, keys binary, top binary, n binary")
+    totals = counts.groupBy("bucket").applyInArrow(total, "g int, bucket int, n binary")
     return together(rows, totals, score, "doc_id long, n_words long, score double")
