@@ -29,9 +29,9 @@ def test_csv_round_trip_and_tokens(spark, scratch):
 
 
 def test_escape_examples(spark):
-    df = spark.createDataFrame([("x\\ty",), ("\\u20ac and \\n",), ("no escapes",), (None,)], "t string")
+    df = spark.createDataFrame([("x\\ty",), ("\\u20ac and \\n",), ("no escapes",), (None,), ("\\ud83d\\ude00 \\ud83d",)], "t string")
     got = [r.t for r in df.select(files.decode_escapes("t").alias("t")).collect()]
-    assert got == ["x\ty", "€ and \n", "no escapes", None]
+    assert got == ["x\ty", "€ and \n", "no escapes", None, "\U0001f600 \\ud83d"]
 
 
 def test_parquet_glob_ignores_other_files(spark, scratch):

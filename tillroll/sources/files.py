@@ -29,8 +29,11 @@ NULL_TOKENS = ("NA", "NaN")
 # Microsecond layout for zoneless timestamps in JSON documents.
 MICROS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A character beyond U+FFFF, written as the two halves of its UTF-16 form.
+_SURROGATE_PAIR = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+
 # One backslash escape, a lone backslash, or a run of other characters.
-_ESCAPE_TOKENS = r"\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\[tnr\\]|\\|[^\\]+"
+_ESCAPE_TOKENS = _SURROGATE_PAIR + r"|\\x[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\[tnr\\]|\\|[^\\]+"
 
 # ---------------------------------------------------------------- CSV
 
@@ -98,7 +101,8 @@ def _decode_token(t: Column) -> Column:
         .when(t == F.lit("\\r"), F.lit("\r"))
         .when(t == F.lit("\\\\"), F.lit("\\"))
         .when(t.rlike(r"^\\x[0-9A-Fa-f]{2}$"), F.decode(F.unhex(F.concat(F.lit("00"), hex_part)), "UTF-16BE"))
-        .when(t.rlike(r"^\\u[0-9A-Fa-f]{4}$"), F.decode(F.unhex(hex_part), "UTF-16BE"))
+        .when(t.rlike(f"^{_SURROGATE_PAIR}$"), F.decode(F.unhex(F.concat(hex_part, F.substring(t, 9, 4))), "UTF-16BE"))
+        .when(t.rlike(r"^\\u[0-9A-Fa-f]{4}$") & ~t.rlike(r"^\\u[Dd][89A-Fa-f]"), F.decode(F.unhex(hex_part), "UTF-16BE"))
         .otherwise(t)
     )
 
@@ -107,7 +111,8 @@ def decode_escapes(c: Column | str) -> Column:
     """Decodes backslash escapes: ``\\t \\n \\r \\\\``, ``\\xHH`` (U+00HH) and ``\\uHHHH``.
 
     The text is split into escape tokens and plain runs, each token is mapped, and
-    the pieces are joined again; a backslash starting no escape stays as it is.
+    the pieces are joined again; a backslash starting no escape stays as it is,
+    and so does half of a surrogate pair without its other half.
     Text without a backslash is returned untouched.
     """
     c = F.col(c) if isinstance(c, str) else c
