@@ -47,6 +47,11 @@ PAIRS = [
     ("description_variants", sql.DESCRIPTION_VARIANTS_SQL),
     ("late_line_report", sql.LATE_LINE_REPORT_SQL),
     ("cohort_retention", sql.COHORT_RETENTION_SQL),
+    ("cohort_retention_by_country", sql.COHORT_RETENTION_BY_COUNTRY_SQL),
+    ("product_return_rate", sql.PRODUCT_RETURN_RATE_SQL),
+    ("basket_size_trend", sql.BASKET_SIZE_TREND_SQL),
+    ("revenue_restatements", sql.REVENUE_RESTATEMENTS_SQL),
+    ("snapshot_merge_audit", sql.SNAPSHOT_MERGE_AUDIT_SQL),
     ("product_pairs", sql.PRODUCT_PAIRS_SQL),
     ("quarantine_bad_lines", sql.QUARANTINE_BAD_LINES_SQL),
     ("repair_nanosecond_timestamps", sql.REPAIR_NANOSECOND_TIMESTAMPS_SQL),

@@ -104,10 +104,9 @@ def merge_batches(open_rows: DataFrame, batches: DataFrame) -> DataFrame:
 
     Applying batches one after another accepts a row exactly when its update time
     is strictly later than every earlier accepted one, which is the running maximum
-    of all earlier rows of the key (rejected rows never exceed it). A key whose first
-    row has no update time keeps that single version. So one window over each key's
-    rows in batch order finds every accepted row; each accepted row closes the one
-    before it. Returns history rows plus ``_closed`` (True: closed by these batches,
+    of all earlier rows of the key (rejected rows never exceed it). A missing update
+    time counts as earlier than any time. So one window over each key's rows in batch
+    order finds every accepted row; each accepted row closes the one before it. Returns history rows plus ``_closed`` (True: closed by these batches,
     False: open afterwards). Keys absent from the batches are returned unchanged.
     """
     existing = open_rows.select(
@@ -128,11 +127,10 @@ def merge_batches(open_rows: DataFrame, batches: DataFrame) -> DataFrame:
     picked = existing.unionByName(fresh).withColumn("_pick", F.row_number().over(per_batch)).where("_pick = 1")
     by_key = Window.partitionBy(KEY).orderBy("_seq")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    first_time = F.first(UPDATED_AT).over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_first = F.row_number().over(by_key) == 1
-    later = F.col(UPDATED_AT) > F.max(UPDATED_AT).over(earlier)
-    accepted = is_first | (first_time.isNotNull() & F.coalesce(later, F.lit(False)))
-    versions = picked.withColumn("_accepted", accepted).where("_accepted")
+    newest = F.max(UPDATED_AT).over(earlier)
+    later = F.col(UPDATED_AT).isNotNull() & (newest.isNull() | (F.col(UPDATED_AT) > newest))
+    versions = picked.withColumn("_accepted", is_first | F.coalesce(later, F.lit(False))).where("_accepted")
     valid_from = F.when(F.col("_existing"), F.col("_old_from")).otherwise(F.col(UPDATED_AT))
     versions = versions.withColumn("dbt_valid_from", valid_from)
     next_from = F.lead("dbt_valid_from").over(Window.partitionBy(KEY).orderBy("_seq"))
@@ -228,3 +226,60 @@ def as_of(history: DataFrame, t: datetime | str) -> DataFrame:
     return history.where(
         (F.col("dbt_valid_from") <= ts) & (F.col("dbt_valid_to").isNull() | (ts < F.col("dbt_valid_to")))
     )
+
+
+def merge_audit(loads: DataFrame) -> DataFrame:
+    """Per load: how many customers the history took over, and how many it ignored and why.
+
+    Each customer's row in a load (``latest_first_order``) is compared with the version
+    open before that load: ``opened`` had none, ``replaced`` is later, ``older`` is earlier,
+    ``restated`` has the same time but other values, ``unchanged`` is equal. ``missing``
+    counts customers with an open version and no row in the load. A load holding only rows
+    without a customer is reported too. The final windows run over one row per load.
+    """
+    cast = loads.withColumn(KEY, F.col("CustomerID").cast("bigint"))
+    totals = cast.groupBy("LoadId").agg(
+        F.count(F.lit(1)).alias("load_rows"), F.count_if(F.col(KEY).isNull()).alias("no_customer")
+    )
+    best = Window.partitionBy(KEY, "LoadId").orderBy(*latest_first_order())
+    rows = cast.where(F.col(KEY).isNotNull()).withColumn("_pick", F.row_number().over(best)).where("_pick = 1")
+
+    by_key = Window.partitionBy(KEY).orderBy("LoadId")
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    time = F.col(UPDATED_AT)
+    compared = rows.withColumn("_first", F.row_number().over(by_key) == 1).withColumn(
+        "_open_time", F.max(UPDATED_AT).over(earlier)
+    )
+    later = time.isNotNull() & (F.col("_open_time").isNull() | (time > F.col("_open_time")))
+    compared = compared.withColumn("_later", ~F.col("_first") & F.coalesce(later, F.lit(False)))
+    values = F.struct("Monetary", "Frequency", "Country")
+    taken = F.when(F.col("_first") | F.col("_later"), values)
+    compared = compared.withColumn("_open", F.last(taken, ignorenulls=True).over(earlier))
+    same_time = time.eqNullSafe(F.col("_open_time"))
+    outcome = (
+        F.when(F.col("_first"), "opened")
+        .when(F.col("_later"), "replaced")
+        .when(~same_time, "older")
+        .when(values.eqNullSafe(F.col("_open")), "unchanged")
+        .otherwise("restated")
+    )
+    outcomes = ["opened", "replaced", "older", "restated", "unchanged"]
+    counts = (
+        compared.withColumn("_outcome", outcome)
+        .groupBy("LoadId")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[F.count_if(F.col("_outcome") == o).alias(o) for o in outcomes],
+        )
+    )
+    before = Window.orderBy("LoadId").rowsBetween(Window.unboundedPreceding, -1)
+    filled = totals.join(counts, "LoadId", "left").fillna(0, ["customers", *outcomes])
+    known = F.coalesce(F.sum("opened").over(before), F.lit(0))
+    return filled.select(
+        "LoadId",
+        "load_rows",
+        "no_customer",
+        "customers",
+        *outcomes,
+        (known - (F.col("customers") - F.col("opened"))).alias("missing"),
+    )

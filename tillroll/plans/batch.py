@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, marts, models, quality, ranking, reports, rfm
+from tillroll.operators import (
+    baskets,
+    cleaning,
+    history,
+    marts,
+    models,
+    quality,
+    ranking,
+    reports,
+    returns,
+    rfm,
+)
 from tillroll.session import materialize
 from tillroll.sources import tables
 
@@ -228,6 +239,36 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention(_strict(spark, folder))
 
 
+def cohort_retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention split by the country of each customer's first purchase."""
+    return reports.cohort_retention_by_country(_strict(spark, folder))
+
+
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned over sold units per product and month."""
+    return reports.product_return_rate(tables.retail_lines(spark, folder))
+
+
+def basket_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean products and value per invoice for each country and month."""
+    return reports.basket_size_trend(_strict(spark, folder))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as its lines landed."""
+    return reports.revenue_restatements(_strict(spark, folder), tables.landed_files(spark, folder))
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units with the purchases they came from."""
+    return returns.match_returns(tables.retail_lines(spark, folder))
+
+
+def snapshot_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the customer history takes over from each warehouse load, and what it ignores."""
+    return history.merge_audit(tables.rfm_loads(spark, folder))
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers(_strict(spark, folder))
 

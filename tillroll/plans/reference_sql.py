@@ -460,7 +460,7 @@ FROM counts k JOIN counts s ON s.cohort_month = k.cohort_month AND s.months_sinc
 def _history(picked_source: str) -> str:
     """Versions from per-batch rows (CustomerId, values, _seq): a row is kept for a key
     when it is the key's first, or when its update time is later than every earlier
-    row's (and the first had one); each kept row is closed by the next kept row."""
+    row's (a missing time is earliest); each kept row is closed by the next kept row."""
     return f""",
 picked AS (
   SELECT * FROM {picked_source}
@@ -469,9 +469,7 @@ picked AS (
 flagged AS (
   SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY _seq) AS rn,
          max(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq
-             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
-         first_value(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq
-             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_t
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
   FROM picked),
 versions AS (
   SELECT CustomerId, Country, Monetary, Frequency, LastPurchaseRecency,
@@ -480,7 +478,7 @@ versions AS (
          LastPurchaseRecency AS dbt_updated_at, LastPurchaseRecency AS dbt_valid_from,
          lead(LastPurchaseRecency) OVER (PARTITION BY CustomerId ORDER BY _seq) AS dbt_valid_to
   FROM flagged
-  WHERE rn = 1 OR (first_t IS NOT NULL AND LastPurchaseRecency > prev_max))"""
+  WHERE rn = 1 OR LastPurchaseRecency > coalesce(prev_max, TIMESTAMP '0001-01-01 00:00:00'))"""
 
 
 _LOAD_ROWS = """
@@ -516,3 +514,102 @@ counts AS (
 SELECT table_name, row_count,
        CASE WHEN row_count = 0 THEN 'error' WHEN row_count <= 10 THEN 'warning' ELSE 'ok' END AS status
 FROM counts"""
+
+_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
+
+PRODUCT_RETURN_RATE_SQL = f"""
+WITH units AS (
+  SELECT StockCode, {_MONTH.format("try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')")} AS month,
+         starts_with(InvoiceNo, 'C') AS back, Quantity
+  FROM retail_lines WHERE starts_with(InvoiceNo, 'C') OR Quantity > 0),
+totals AS (
+  SELECT StockCode, month, CAST(-coalesce(sum(Quantity) FILTER (back), 0) AS BIGINT) AS returned_units,
+         CAST(coalesce(sum(Quantity) FILTER (NOT back), 0) AS BIGINT) AS sold_units
+  FROM units GROUP BY ALL)
+SELECT *, CASE WHEN sold_units <> 0 THEN returned_units / sold_units END AS return_rate FROM totals"""
+
+BASKET_SIZE_TREND_SQL = "WITH " + STRICT_LINES + f""",
+baskets AS (
+  SELECT InvoiceNo, min({_clean("Country")}) AS Country, {_MONTH.format("min(InvoiceDate)")} AS month,
+         count(DISTINCT StockCode) AS products, sum(TotalPrice) AS value
+  FROM strict GROUP BY InvoiceNo)
+SELECT Country, month, count(*) AS invoices, avg(products) AS avg_products, avg(value) AS avg_value
+FROM baskets GROUP BY ALL"""
+
+COHORT_RETENTION_BY_COUNTRY_SQL = "WITH " + STRICT_LINES + f""",
+dated AS (SELECT CustomerID, InvoiceDate, {_clean("Country")} AS Country,
+                 min(InvoiceDate) OVER (PARTITION BY CustomerID) AS first_time
+          FROM strict WHERE InvoiceDate IS NOT NULL),
+homes AS (SELECT CustomerID, {_MONTH.format("first_time")} AS cohort_month,
+                 min(Country) FILTER (InvoiceDate = first_time) AS Country
+          FROM dated GROUP BY CustomerID, first_time),
+sizes AS (SELECT cohort_month, Country, count(*) AS cohort_size FROM homes GROUP BY ALL),
+counts AS (SELECT h.cohort_month, h.Country, {_MONTH.format("d.InvoiceDate")} AS month,
+                  count(DISTINCT CustomerID) AS customers
+           FROM dated d JOIN homes h USING (CustomerID) GROUP BY ALL)
+SELECT c.cohort_month, c.Country, c.month, c.customers, s.cohort_size, c.customers / s.cohort_size AS share
+FROM counts c JOIN sizes s ON c.cohort_month = s.cohort_month AND c.Country IS NOT DISTINCT FROM s.Country"""
+
+REVENUE_RESTATEMENTS_SQL = "WITH " + STRICT_LINES + f""",
+landed AS (
+  SELECT {_MONTH.format("s.InvoiceDate")} AS month, {_MONTH.format("f.LandedAt")} AS landed_month,
+         count(*) AS lines, sum({_exact()}) AS part
+  FROM strict s LEFT JOIN landed_files f USING (FileId) GROUP BY ALL),
+grown AS (
+  SELECT a.month, a.landed_month, a.lines, a.part,
+         (SELECT sum(b.part) FROM landed b WHERE b.month IS NOT DISTINCT FROM a.month
+            AND coalesce(b.landed_month, DATE '9999-01-01') <= coalesce(a.landed_month, DATE '9999-01-01')) AS so_far,
+         (SELECT sum(b.part) FROM landed b WHERE b.month IS NOT DISTINCT FROM a.month) AS whole
+  FROM landed a)
+SELECT month, landed_month, lines, CAST(round(part, 2) AS DOUBLE) AS revenue,
+       CAST(round(so_far, 2) AS DOUBLE) AS revenue_to_date,
+       CAST(so_far AS DOUBLE) / CAST(whole AS DOUBLE) AS share_to_date
+FROM grown"""
+
+LEGACY_BACKFILL_SQL = "WITH " + STRICT_LINES + """,
+old AS (
+  SELECT * REPLACE (CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice)
+  FROM legacy_cleaned WHERE Description <> 'NA')
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, TotalPrice,
+       'current' AS source
+FROM strict
+UNION ALL
+SELECT InvoiceNo, StockCode, Description, Quantity,
+       CASE WHEN InvoiceDate <> -1 THEN make_timestamp(CAST(floor(InvoiceDate // 1000) AS BIGINT)) END,
+       UnitPrice, CustomerID, Country, Quantity * UnitPrice, 'legacy'
+FROM old WHERE CustomerID IS NOT NULL AND Quantity > 0 AND UnitPrice > 0"""
+
+SALES_STAR_SCHEMA_SQL = "WITH " + STRICT_LINES + f"""
+SELECT InvoiceNo, md5(StockCode) AS product_key, CAST(CustomerID AS BIGINT) AS CustomerId,
+       md5(coalesce({_clean("Country")}, '_dbt_utils_surrogate_key_null_')) AS country_key,
+       CAST(InvoiceDate AS DATE) AS day, count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units,
+       CAST(round(sum({_exact()}), 2) AS DOUBLE) AS revenue
+FROM strict GROUP BY ALL"""
+
+SNAPSHOT_MERGE_AUDIT_SQL = "WITH " + _LOAD_ROWS + _history("load_rows") + """,
+compared AS (
+  SELECT p._seq, v.Monetary AS m, v.Frequency AS f, v.Country AS c, p.*,
+         coalesce(p.LastPurchaseRecency, TIMESTAMP '0001-01-01 00:00:00') AS t,
+         coalesce(v.LastPurchaseRecency, TIMESTAMP '0001-01-01 00:00:00') AS open_t, v.CustomerId IS NULL AS is_new
+  FROM picked p LEFT JOIN LATERAL (
+    SELECT q.* FROM flagged q
+    WHERE q.CustomerId = p.CustomerId AND q._seq < p._seq
+      AND (q.rn = 1 OR q.LastPurchaseRecency > coalesce(q.prev_max, TIMESTAMP '0001-01-01 00:00:00'))
+    ORDER BY q._seq DESC LIMIT 1) v ON true),
+counts AS (
+  SELECT _seq, count(*) AS customers, count(*) FILTER (is_new) AS opened,
+         count(*) FILTER (NOT is_new AND t > open_t) AS replaced, count(*) FILTER (NOT is_new AND t < open_t) AS older,
+         count(*) FILTER (NOT is_new AND t = open_t AND (Monetary, Frequency, Country) IS DISTINCT FROM (m, f, c))
+           AS restated,
+         count(*) FILTER (NOT is_new AND t = open_t AND (Monetary, Frequency, Country) IS NOT DISTINCT FROM (m, f, c))
+           AS unchanged
+  FROM compared GROUP BY _seq),
+totals AS (
+  SELECT LoadId, count(*) AS load_rows, count(*) FILTER (CustomerID IS NULL) AS no_customer
+  FROM rfm_loads GROUP BY LoadId)
+SELECT LoadId, load_rows, no_customer, coalesce(customers, 0) AS customers, coalesce(opened, 0) AS opened,
+       coalesce(replaced, 0) AS replaced, coalesce(older, 0) AS older, coalesce(restated, 0) AS restated,
+       coalesce(unchanged, 0) AS unchanged,
+       (SELECT count(DISTINCT CustomerId) FROM picked b WHERE b._seq < LoadId AND b.CustomerId NOT IN
+          (SELECT CustomerId FROM picked n WHERE n._seq = LoadId)) AS missing
+FROM totals LEFT JOIN counts ON _seq = LoadId"""
