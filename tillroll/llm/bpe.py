@@ -117,6 +117,19 @@ def _encoded(con: duckdb.DuckDBPyConnection, words: list[bytes], known: dict[byt
     return ids[order], np.r_[0, np.cumsum(np.bincount(word, minlength=len(words)))].astype(np.int64)
 
 
+def _decoded(con: duckdb.DuckDBPyConnection, column: pa.Array) -> list[bytes]:
+    """The bytes that each row's ids stand for."""
+    rows = [np.frombuffer(x.as_py() or b"", "<u4") for x in column]
+    ids = np.concatenate(rows).astype(np.int32)
+    given = {"text": np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in rows]), "n": np.arange(len(ids), dtype=np.int32), "id": ids}
+    con.register("tokens", pa.table(given))
+    found = con.sql(DECODE_SQL).to_arrow_table()
+    out = [b""] * len(rows)
+    for text, data in zip(found["text"].to_pylist(), found["bytes"]):
+        out[text] = data.as_py().encode("latin-1")
+    return out
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in larger batches of about CHUNK_BYTES, as a distinct word costs most."""
     held, size = [], 0
@@ -130,12 +143,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN, check: bool = False) -> DataFrame:
     """The columns of ``docs`` but its ``text``, and the token ``ids`` of that as unsigned
     32-bit little-endian integers in one binary value.
 
     Each match of ``pattern`` is encoded separately; special tokens are ordinary text. A null
-    or empty text has no ids.
+    or empty text has no ids. With ``check``, the ids are decoded at once, and the query fails
+    if that doesn't give the text back.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +170,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN) -> D
             bounds = np.r_[0, np.cumsum(np.diff(starts)[parts])][bounds]
             ids = _ragged(ids.astype("<u4"), starts, parts)
             out = [_ragged(ids, bounds, row).tobytes() for row in rows]
-            yield pa.RecordBatch.from_pydict(rest(batch, "text") | {"ids": pa.array(out, pa.binary())})
+            done = pa.RecordBatch.from_pydict(rest(batch, "text") | {"ids": pa.array(out, pa.binary())})
+            if check:
+                back = (x for piece in pieces([done], "ids", 4 * CHUNK_TOKENS) for x in _decoded(con, piece["ids"]))
+                if any(x != (text.as_py() or "").encode() for x, text in zip(back, batch["text"], strict=True)):
+                    raise ValueError("The tokens of a text don't decode to it")
+            yield done
 
     return docs.mapInArrow(run, passed_on(docs, "text", "ids binary"))
 
@@ -168,14 +187,6 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         con = vocabulary.connect()
         for batch in pieces(batches, "ids", 4 * CHUNK_TOKENS):
-            rows = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch["ids"]]
-            ids = np.concatenate(rows).astype(np.int32)
-            given = {"text": np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in rows]), "n": np.arange(len(ids), dtype=np.int32), "id": ids}
-            con.register("tokens", pa.table(given))
-            found = con.sql(DECODE_SQL).to_arrow_table()
-            out = [b""] * len(rows)
-            for text, data in zip(found["text"].to_pylist(), found["bytes"]):
-                out[text] = data.as_py().encode("latin-1")
-            yield pa.RecordBatch.from_pydict(rest(batch, "ids") | {"bytes": pa.array(out, pa.binary())})
+            yield pa.RecordBatch.from_pydict(rest(batch, "ids") | {"bytes": pa.array(_decoded(con, batch["ids"]), pa.binary())})
 
     return tokens.mapInArrow(run, passed_on(tokens, "ids", "bytes binary"))
