@@ -1,4 +1,4 @@
-"""How usual a text is for the corpus: stupid-backoff scores from word and word-pair counts.
+"""How usual a text is for the corpus: stupid-backoff scores from the counts of n-grams.
 
 The counts of all documents lie in tables partitioned by hash. The n-grams of each group of
 documents are joined with them, and the scores are summed for each document. A document's own
@@ -13,78 +13,100 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import owner, rolling, texts, word_hashes, words
-from tillroll.llm.exchange import grouped, looked_up, packed, together, unpacked
+from tillroll.llm.exchange import grouped, together
 
 U64 = np.uint64
 BACKOFF = 0.4
+#: Words in the longest n-grams.
+LONGEST = 3
+#: Bytes that are sent of each hash and of each count.
+KEY, COUNT = 6, 4
 
 
-def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's hash, the hash of it and the word before (0 for the first of a text), and
-    where the texts start."""
+def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each length up to LONGEST with the hash of the n-gram that ends at each word (0
+    where the text has too few words before it), and where the texts start."""
     data, offsets = texts(table["text"].combine_chunks())
     starts, ends, first = words(data, offsets)
-    one = word_hashes(data, starts, ends)
-    two = np.r_[np.zeros(min(1, len(one)), U64), rolling(one, 2)]
-    two[first[:-1][first[:-1] < len(two)]] = 0
-    return one, two, first
+    out = np.zeros((LONGEST, len(starts)), U64)
+    out[0] = word_hashes(data, starts, ends)
+    place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
+    for k in range(1, LONGEST):
+        out[k, k:] = rolling(out[0], k + 1)
+        out[k, place < k] = 0
+    return out, first
 
 
-def _others(keys: np.ndarray, totals: np.ndarray, grams: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """For each gram its count in the corpus without those of the same text."""
-    order = np.lexsort((grams, own))
-    new = np.r_[True, (grams[order][1:] != grams[order][:-1]) | (own[order][1:] != own[order][:-1])]
-    run = np.cumsum(new) - 1
-    here = np.empty(len(grams), np.int64)
-    here[order] = np.bincount(run)[run]
-    return looked_up(keys, totals, grams, 0) - here
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The low bytes of 64-bit values: all first ones, then all second ones, and so on. High
+    bytes are mostly equal to their neighbours, so that they compress well side by side."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _values(planes: list[bytes], width: int) -> np.ndarray:
+    """The values of several results of :func:`_planes`, one after another."""
+    out = np.zeros((sum(map(len, planes)) // width, 8), np.uint8)
+    at = 0
+    for x in planes:
+        n = len(x) // width
+        out[at : at + n, :width] = np.frombuffer(x, np.uint8).reshape(width, n).T
+        at += n
+    return out.view("<u8").ravel().astype(np.int64)
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, score) for every row of ``docs`` (doc_id, text): score is the mean
-    natural logarithm of the stupid-backoff score of each word after the one before.
+    natural logarithm of the stupid-backoff score of each word after the two before.
 
-    A pair that only this text has falls back to 0.4 times the share of the word, and a word
-    that only this text has to 0.4 times a single occurrence. Repeated rows count as other
-    texts. Texts without words, null ones too, have no score.
+    An n-gram that only this text has falls back to 0.4 times the score of the next shorter
+    one, and a word that only this text has to 0.4 times a single occurrence. Repeated rows
+    count as other texts. Texts without words, null ones too, have no score.
     """
     rows, buckets = grouped(docs)
     spaced = F.split(F.translate("text", "\t\n\x0b\f\r", "     "), " ")
     size = rows.agg(F.sum(F.size(F.array_remove(spaced, "")))).first()[0] or 0
 
     def count(table: pa.Table) -> pa.Table:
-        one, two, _ = _grams(table)
-        keys, n = np.unique(np.r_[one, two[two > 0]], return_counts=True)
-        # 48 bits beside the bucket tell n-grams apart; answers come back in the same order.
-        bucket, rest = (keys % U64(buckets)).astype(np.int64), keys // U64(buckets)
-        more = {"top": (rest >> U64(32) & U64(0xFFFF)).astype(np.uint16), "n": n.astype(np.int32)}
-        return packed(table["g"][0].as_py(), buckets, (rest & U64(0xFFFFFFFF)).astype(np.uint32), more, bucket)
+        keys, n = np.unique(_grams(table)[0], return_counts=True)
+        bucket = (keys % U64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        used, at = np.unique(bucket[order], return_index=True)
+        parts = [order[a:b] for a, b in zip(at, np.r_[at[1:], len(order)])]
+        # The high 48 bits beside the bucket tell n-grams apart; answers come back in the same order.
+        return pa.table({
+            "bucket": pa.array(used, pa.int32()),
+            "g": pa.array(np.full(len(used), table["g"][0].as_py()), pa.int32()),
+            "keys": pa.array([_planes(keys[x] >> U64(16), KEY) for x in parts], pa.binary()),
+            "n": pa.array([_planes(n[x], COUNT) for x in parts], pa.binary()),
+        })
 
     def total(table: pa.Table) -> pa.Table:
-        arrays, row = unpacked(table, {"keys": np.uint32, "top": np.uint16, "n": np.int32})
-        _, back = np.unique(arrays["keys"].astype(U64) | arrays["top"].astype(U64) << U64(32), return_inverse=True)
-        sums = np.bincount(back, arrays["n"]).astype(np.int32)[back]
-        cuts = np.searchsorted(row, np.arange(len(table) + 1))
-        sums = pa.array([sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-        return pa.table({"g": table["g"], "bucket": table["bucket"], "n": sums})
+        planes = table["keys"].to_pylist()
+        _, back = np.unique(_values(planes, KEY), return_inverse=True)
+        sums = np.bincount(back, _values(table["n"].to_pylist(), COUNT)).astype(np.int64)[back]
+        cuts = np.cumsum([0] + [len(x) // KEY for x in planes])
+        return pa.table({"g": table["g"], "bucket": table["bucket"], "n": pa.array([_planes(sums[a:b], COUNT) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        one, two, first = _grams(table)
-        own = owner(first)
-        keys = np.unique(np.r_[one, two[two > 0]])
-        keys = keys[np.argsort(keys % U64(buckets), kind="stable")]
-        totals = np.frombuffer(b"".join(found.sort_by("bucket")["n"].to_pylist()), np.int32).astype(np.int64)
-        word = _others(keys, totals, one, own)
-        pair = _others(keys, totals, two, own)
-        before = np.r_[np.zeros(min(1, len(word)), np.int64), word[:-1]]
-        n = np.diff(first)
-        rest = np.maximum(size - n, 1)[own]
-        single = np.where(word > 0, word, BACKOFF) / rest
-        seen = (two > 0) & (pair > 0) & (before > 0)
-        value = np.log(np.where(seen, pair / np.maximum(before, 1), np.where(two > 0, BACKOFF, 1) * single))
-        mean = np.bincount(own, value, len(n)) / np.maximum(n, 1)
+        grams, first = _grams(table)
+        own, n = owner(first), np.diff(first)
+        keys, back = np.unique(grams.ravel(), return_inverse=True)
+        totals = np.zeros(len(keys), np.int64)
+        totals[np.argsort((keys % U64(buckets)).astype(np.int32), kind="stable")] = _values(found.sort_by("bucket")["n"].to_pylist(), COUNT)
+        # Less what the same text has; an n-gram that occurs once is its own.
+        others = totals[back] - 1
+        more = np.flatnonzero(others)
+        _, same, here = np.unique(back[more] * len(n) + np.tile(own, LONGEST)[more], return_inverse=True, return_counts=True)
+        others[more] -= here[same] - 1
+        others = others.reshape(grams.shape)
+        value = np.where(others[0] > 0, others[0], BACKOFF) / np.maximum(size - n, 1)[own]
+        for k in range(1, LONGEST):
+            before = np.roll(others[k - 1], 1)
+            seen = (others[k] > 0) & (before > 0)
+            value = np.where(grams[k] == 0, value, np.where(seen, others[k] / np.maximum(before, 1), BACKOFF * value))
+        mean = np.bincount(own, np.log(value), len(n)) / np.maximum(n, 1)
         return pa.table({"doc_id": table["doc_id"], "n_words": n.astype(np.int64), "score": pa.array(mean, mask=n == 0)})
 
-    counts = rows.groupBy("g").applyInArrow(count, "bucket int, g int, keys binary, top binary, n binary")
+    counts = rows.groupBy("g").applyInArrow(count, "bucket int, g int, keys binary, n binary")
     totals = counts.groupBy("bucket").applyInArrow(total, "g int, bucket int, n binary")
     return together(rows, totals, score, "doc_id long, n_words long, score double")
