@@ -3,7 +3,8 @@
 Each heuristic votes 1, 0 or abstains. Expectation-maximisation over the counts of vote
 patterns estimates how accurate each one is, which gives every pattern a posterior label. A
 linear scorer on hashed features of the words learns these labels from a bounded sample, and
-then scores all documents, also where every heuristic abstains.
+then scores all documents, also where every heuristic abstains. Words too rare for the scorer
+still count through the votes: a text that these mark as toxic stays marked.
 """
 
 from __future__ import annotations
@@ -132,8 +133,9 @@ def chosen(voted: DataFrame, column: str, prior: float, sample: int) -> tuple[Da
     return half(keys.where("good")).union(half(keys.where("not good"))), label, sum(label[k] * n for k, n in patterns.items()) / max(sum(patterns.values()), 1)
 
 
-def train(docs: DataFrame, sample: int) -> list[np.ndarray]:
-    """The weights for quality and for toxicity. Votes are counted over all documents."""
+def train(docs: DataFrame, sample: int) -> tuple[list[np.ndarray], dict[tuple[int, ...], float]]:
+    """The weights for quality and for toxicity, and how likely each pattern of toxicity votes
+    means a toxic text. Votes are counted over all documents."""
     key = F.xxhash64("text").alias("key")
     voted = materialize(docs.select(key, quality_votes().alias("quality"), toxic_votes().alias("toxic")))
     picks = [chosen(voted, "quality", 0.8, sample), chosen(voted, "toxic", 0.1, sample)]
@@ -146,26 +148,29 @@ def train(docs: DataFrame, sample: int) -> list[np.ndarray]:
         some = rows.filter(pa.array([k in keys for k in rows["key"].to_pylist()], pa.bool_()))
         found = features(some["text"].combine_chunks()) if len(some) else None
         models.append(np.zeros((1 << BITS) + 4) if found is None else fit(*found, np.array([label[tuple(x)] for x in some[column].to_pylist()]), share))
-    return models
+    return models, picks[1][1]
 
 
 def scores(docs: DataFrame, sample: int = 3000) -> DataFrame:
     """(doc_id, quality, toxicity, kept) for every row of ``docs`` (doc_id, text).
 
-    Both scores lie between 0 and 1; ``kept`` is true for good texts that are not toxic. At
+    Both scores lie between 0 and 1; ``kept`` is true for good texts that are not toxic. A text
+    whose votes alone make it toxic is at least as toxic as they say. At
     most ``sample`` documents, half of them with the rarer label, train each scorer; votes are
     counted over all. A null text counts as empty and is not kept, nor is one without words.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     full = docs.where(F.length(F.trim("text")) > 0)
-    models = train(full, sample)
+    models, toxic = train(full, sample)
+    flagged = {pattern: p for pattern, p in toxic.items() if p > 0.5}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = features(batch["text"])
             p = np.stack([1 / (1 + np.exp(-raw_scores(model, *found))) for model in models], 1)
+            p[:, 1] = np.maximum(p[:, 1], [flagged.get(tuple(x), 0) for x in batch["votes"].to_pylist()])
             p[np.diff(found[1]) == 0] = 0
             kept = (p[:, 0] >= 0.5) & (p[:, 1] < 0.5)
-            yield pa.RecordBatch.from_pydict(rest(batch, "text") | {"quality": pa.array(p[:, 0]), "toxicity": pa.array(p[:, 1]), "kept": pa.array(kept)})
+            yield pa.RecordBatch.from_pydict(rest(batch, "text", "votes") | {"quality": pa.array(p[:, 0]), "toxicity": pa.array(p[:, 1]), "kept": pa.array(kept)})
 
-    return docs.mapInArrow(run, passed_on(docs, "text", "quality double, toxicity double, kept boolean"))
+    return docs.withColumn("votes", toxic_votes()).mapInArrow(run, passed_on(docs, "text", "quality double, toxicity double, kept boolean"))
