@@ -1,4 +1,4 @@
-"""Jobs over a folder with the corpus tables: documents, benchmark."""
+"""Jobs over a folder with the corpus tables: documents, benchmark, embeddings."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, line_rules, ngram_scores, repeats, secrets, simhash, suffixes, weak_labels
+from tillroll.llm import bpe, languages, leaks, line_rules, mixing, ngram_scores, repeats, secrets, simhash, suffixes, weak_labels
 from tillroll.sources.tables import read_table
 
 
@@ -80,3 +80,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document repeat earlier strings of 100 bytes, and what is left."""
     found = suffixes.without_repeated_strings(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that brings the sources to target weights."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixing.with_copies(read_table(spark, folder, "documents")).select("row.doc_id", "size", "source_size", "target", taken)
