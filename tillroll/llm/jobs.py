@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, languages, leaks, line_rules, mixing, ngram_scores, repeats, secrets, simhash, suffixes, weak_labels
+from tillroll.llm import bpe, languages, leaks, line_rules, mixing, ngram_scores, repeats, search, secrets, simhash, suffixes, weak_labels
 from tillroll.sources.tables import read_table
 
 
@@ -86,3 +86,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix takes that brings the sources to target weights."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixing.with_copies(read_table(spark, folder, "documents")).select("row.doc_id", "size", "source_size", "target", taken)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
