@@ -76,16 +76,17 @@ def search_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
 
 
 class Best:
-    """The best k documents of each query so far, highest score first, equal ones by id."""
+    """The best k rows of each query so far, highest score first, equal ones by id. ``least`` is
+    the lowest score that counts."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.k = k
+    def __init__(self, queries: int, k: int, least: int = 1) -> None:
+        self.k, self.least = k, least
         self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in range(queries)]
 
     def bar(self, query: int) -> int:
-        """What a document must score at least to get in: the kth score, or 1 before there is one."""
+        """What a row must score at least to get in: the kth score, once there is one."""
         scores = self.found[query][1]
-        return int(scores[-1]) if len(scores) == self.k else 1
+        return int(scores[-1]) if len(scores) == self.k else self.least
 
     def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
         high = scores >= self.bar(query)
