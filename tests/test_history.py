@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import history
+from tillroll.operators import history, value_history
 from tillroll.plans import history_jobs
 from tillroll.sources import tables
 
@@ -68,7 +68,35 @@ def test_bulk_replay_equals_one_load_at_a_time(spark, small_dir, scratch):
     assert again.count() == bulk.count()
 
 
+LOADS = "LoadId bigint, LoadedAt timestamp_ntz, CustomerID double, Country string, Monetary double, Frequency bigint, LastPurchaseRecency timestamp_ntz"
+
+
+def test_values_open_and_close_versions(spark, scratch):
+    rows = [(1, d(1, 9), 1.0, "UK", 5.0, 1, d(1, 1)), (1, d(1, 9), 2.0, "UK", 7.0, 2, None), (1, d(1, 9), None, "UK", 9.0, 2, None),
+            (3, d(3, 9), 1.0, "UK", 6.0, 1, d(1, 1)),  # restated spend; customer 2 is missing
+            (4, d(4, 9), 1.0, "UK", 6.0, 1, d(1, 1)), (4, d(4, 9), 2.0, "UK", 7.0, 2, None)]
+    seen = lambda df: sorted((r.CustomerId, r.Monetary, r.opened_load, r.closed_load, r.dbt_valid_to) for r in df.collect())
+    loads = spark.createDataFrame(rows, LOADS)
+    first = value_history.apply_loads(spark, loads.where("LoadId = 1"), f"{scratch}/h")
+    assert seen(first) == [(1, 5.0, 1, None, None), (2, 7.0, 1, None, None)]
+    expected = [(1, 5.0, 1, 3, d(3, 9)), (1, 6.0, 3, None, None), (2, 7.0, 1, 3, d(3, 9)), (2, 7.0, 4, None, None)]
+    assert seen(value_history.apply_loads(spark, loads, f"{scratch}/h")) == expected
+    assert seen(value_history.apply_loads(spark, loads.where("LoadId = 4"), f"{scratch}/h")) == expected
+    assert history.latest_commit(spark, f"{scratch}/h")["version"] == 2
+    # A load in which nobody is named closes everything.
+    nobody = spark.createDataFrame([(5, d(5, 9), None, "UK", 9.0, 2, None)], LOADS)
+    assert value_history.apply_loads(spark, nobody, f"{scratch}/h").where("closed_load IS NULL").count() == 0
+
+
+def test_a_commit_without_its_record_is_not_read(spark, scratch):
+    history.snapshot(spark, spark.createDataFrame(BATCH_1, SCHEMA), f"{scratch}/h")
+    history.merge_batches(history.read_open(spark, f"{scratch}/h"), spark.createDataFrame(BATCH_2, SCHEMA).withColumn("_seq", F.lit(1))).withColumn(
+        "kind", F.lit("open")).write.partitionBy("kind").parquet(f"{scratch}/h/data/v=2")
+    assert history.read_history(spark, f"{scratch}/h").count() == 4
+
+
 HISTORY_SQL = [
+    ("snapshot_by_values", "SNAPSHOT_BY_VALUES_SQL"),
     ("customer_rfm_snapshot", "CUSTOMER_RFM_SNAPSHOT_SQL"),
     ("scd2_current_rows", "SCD2_CURRENT_ROWS_SQL"),
     ("scd2_as_of", "SCD2_AS_OF_SQL"),

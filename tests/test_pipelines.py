@@ -44,16 +44,23 @@ def test_strict_ingest_writes_nothing_when_validation_fails(spark, small_dir, sc
     assert not os.path.exists(f"{scratch}/cleaned")
 
 
-def test_cloud_run_reports_what_it_wrote_before_stopping(spark, small_dir, scratch):
+def test_cloud_run_with_failed_tests_writes_all_but_the_marts(spark, small_dir, scratch):
     with pytest.raises(pipelines.PipelineFailed) as failed:
         pipelines.cloud_daily_etl(spark, small_dir, scratch)
     written = {r.output: r.row_count for r in failed.value.outputs.collect()}
     assert set(written) == {"cleaned_lines", "product_revenue", "customer_rfm",
-                            "stg_product_revenue", "stg_customer_rfm", "quality_report"}
-    assert written["quality_report"] == 15
+                            "stg_product_revenue", "stg_customer_rfm", "quality_report", "customer_rfm_history"}
+    assert written["quality_report"] == 15 and written["customer_rfm_history"] == written["stg_customer_rfm"]
     assert not os.path.exists(f"{scratch}/marts/country_performance")
 
 
+def test_cloud_run_raises_at_a_failed_gate(spark, small_dir, scratch):
+    tables.retail_lines(spark, small_dir).where(F.lit(False)).write.parquet(f"{scratch}/in/retail_lines.parquet")
+    with pytest.raises(quality.QualityError):
+        pipelines.cloud_daily_etl_outputs(spark, f"{scratch}/in", f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_marts_and_history_built_when_tests_pass(spark, small_dir, scratch):
     # Without null countries every staged test passes.
     raw = tables.retail_lines(spark, small_dir).where(F.col("Country").isNotNull())

@@ -24,7 +24,7 @@ import logging
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import zoneless
@@ -35,8 +35,15 @@ log = logging.getLogger(__name__)
 KEY = "CustomerId"
 UPDATED_AT = "LastPurchaseRecency"
 VALUE_COLUMNS = ["CustomerId", "Country", "Monetary", "Frequency", "LastPurchaseRecency"]
-SCD_COLUMNS = ["dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to"]
-HISTORY_COLUMNS = VALUE_COLUMNS + SCD_COLUMNS
+
+# Columns of the stored history, as DDL.
+HISTORY_SCHEMA = (
+    "CustomerId bigint, Country string, Monetary double, Frequency bigint, LastPurchaseRecency timestamp_ntz, "
+    "dbt_scd_id string, dbt_updated_at timestamp_ntz, dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz"
+)
+
+# Order of the open versions among batches: before all of them, whatever their numbers.
+_BEFORE_ALL = -(1 << 62)
 
 # Text layout of valid_from inside the version id.
 _SCD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -111,14 +118,14 @@ def merge_batches(open_rows: DataFrame, batches: DataFrame) -> DataFrame:
     """
     existing = open_rows.select(
         *VALUE_COLUMNS,
-        F.lit(0).alias("_seq"),
+        F.lit(_BEFORE_ALL).alias("_seq"),
         F.col("dbt_scd_id").alias("_old_id"),
         F.col("dbt_valid_from").alias("_old_from"),
         F.lit(True).alias("_existing"),
     )
     fresh = batches.select(
         *VALUE_COLUMNS,
-        F.col("_seq").cast("int").alias("_seq"),
+        F.col("_seq").cast("long").alias("_seq"),
         F.lit(None).cast("string").alias("_old_id"),
         F.lit(None).cast("timestamp_ntz").alias("_old_from"),
         F.lit(False).alias("_existing"),
@@ -146,50 +153,49 @@ def merge_batches(open_rows: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def _empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "CustomerId bigint, Country string, Monetary double, Frequency bigint, "
-        "LastPurchaseRecency timestamp_ntz, dbt_scd_id string, dbt_updated_at timestamp_ntz, "
-        "dbt_valid_from timestamp_ntz, dbt_valid_to timestamp_ntz",
-    )
-
-
-def latest_commit(spark: SparkSession, root: str) -> int | None:
-    """Number of the latest committed version, or None for an empty history."""
+def latest_commit(spark: SparkSession, root: str) -> Row | None:
+    """The record of the latest committed version (version, committed_at, last_load), or None
+    for a history that doesn't exist yet."""
     try:
-        commits = spark.read.schema("version long, committed_at timestamp").json(f"{root}/_commits")
-    except AnalysisException:
+        commits = spark.read.schema("version long, committed_at timestamp, last_load long").json(f"{root}/_commits")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return commits.agg(F.max("version")).first()[0]
+    return commits.orderBy(F.desc("version")).first()
 
 
-def _data(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/data")
-    except AnalysisException:
-        return None
+def _read(spark: SparkSession, root: str, version: int | None, schema: str, closed: bool) -> DataFrame:
+    if version is None:
+        latest = latest_commit(spark, root)
+        if latest is None:
+            return spark.createDataFrame([], schema)
+        version = latest["version"]
+    keep = (F.col("kind") == "open") & (F.col("v") == version)
+    if closed:
+        keep = keep | ((F.col("kind") == "closed") & (F.col("v") <= version))
+    data = spark.read.schema(f"{schema}, v int, kind string").parquet(f"{root}/data")
+    return data.where(keep).drop("v", "kind")
 
 
-def read_open(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def read_open(spark: SparkSession, root: str, version: int | None = None, schema: str = HISTORY_SCHEMA) -> DataFrame:
     """Open versions as of commit ``version`` (default: the latest)."""
-    version = latest_commit(spark, root) if version is None else version
-    data = _data(spark, root) if version is not None else None
-    if data is None:
-        return _empty_history(spark)
-    return data.where((F.col("v") == F.lit(version)) & (F.col("kind") == F.lit("open"))).select(*HISTORY_COLUMNS)
+    return _read(spark, root, version, schema, closed=False)
 
 
-def read_history(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+def read_history(spark: SparkSession, root: str, version: int | None = None, schema: str = HISTORY_SCHEMA) -> DataFrame:
     """All versions (closed and open) as of commit ``version`` (default: the latest)."""
-    version = latest_commit(spark, root) if version is None else version
-    data = _data(spark, root) if version is not None else None
-    if data is None:
-        return _empty_history(spark)
-    keep = ((F.col("kind") == F.lit("open")) & (F.col("v") == F.lit(version))) | (
-        (F.col("kind") == F.lit("closed")) & (F.col("v") <= F.lit(version))
-    )
-    return data.where(keep).select(*HISTORY_COLUMNS)
+    return _read(spark, root, version, schema, closed=True)
+
+
+def commit(spark: SparkSession, merged: DataFrame, root: str, number: int, last_load: int | None = None) -> int:
+    """Writes merged versions (column ``_closed``) as commit ``number``, and records it last, so
+    that a failure leaves the previous commit as the latest."""
+    out = merged.withColumn("kind", F.when(F.col("_closed"), F.lit("closed")).otherwise(F.lit("open"))).drop("_closed")
+    out.write.mode("overwrite").partitionBy("kind").parquet(f"{root}/data/v={number}")
+    record = spark.createDataFrame([(number, datetime.now(), last_load)], "version long, committed_at timestamp, last_load long")
+    record.coalesce(1).write.mode("append").json(f"{root}/_commits")
+    return number
 
 
 def apply_batches(spark: SparkSession, batches: DataFrame, root: str) -> int:
@@ -200,14 +206,10 @@ def apply_batches(spark: SparkSession, batches: DataFrame, root: str) -> int:
     written, so a failure leaves the previous commit as the latest. Returns the new
     commit number.
     """
-    current = latest_commit(spark, root)
-    nxt = 1 if current is None else current + 1
-    merged = merge_batches(read_open(spark, root, current), batches)
-    out = merged.withColumn("kind", F.when(F.col("_closed"), F.lit("closed")).otherwise(F.lit("open"))).drop("_closed")
-    out.write.mode("overwrite").partitionBy("kind").parquet(f"{root}/data/v={nxt}")
-    commit = spark.createDataFrame([(nxt, datetime.now())], "version long, committed_at timestamp")
-    commit.coalesce(1).write.mode("append").json(f"{root}/_commits")
-    return nxt
+    latest = latest_commit(spark, root)
+    current = latest["version"] if latest else 0
+    opened = read_open(spark, root, current) if latest else spark.createDataFrame([], HISTORY_SCHEMA)
+    return commit(spark, merge_batches(opened, batches), root, current + 1)
 
 
 def snapshot(spark: SparkSession, batch: DataFrame, root: str) -> int:

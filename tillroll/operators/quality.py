@@ -53,6 +53,10 @@ class QualityError(RuntimeError):
     """A check found an error; the job must stop before publishing anything downstream."""
 
 
+class TestsFailed(QualityError):
+    """Data tests on the staged tables failed."""
+
+
 def _is_missing(df: DataFrame, name: str) -> Column:
     """Null, or NaN for floating-point columns."""
     c = F.col(name)
@@ -381,9 +385,9 @@ def quality_report(products: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def enforce_tests(report: DataFrame) -> list:
-    """Raises ``QualityError`` when any of the report's tests failed."""
+    """Raises ``TestsFailed`` when any of the report's tests failed."""
     rows = report.collect()
     failed = [r.asDict() for r in rows if r["status"] != "pass"]
     if failed:
-        raise QualityError(f"data tests failed: {failed}")
+        raise TestsFailed(f"data tests failed: {failed}")
     return rows

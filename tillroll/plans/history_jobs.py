@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import zoneless
-from tillroll.operators import cleaning, history, ranking
+from tillroll.operators import cleaning, history, ranking, value_history
 from tillroll.session import run_dir
 from tillroll.sources import tables
 
@@ -48,6 +48,12 @@ def customer_rfm_snapshot(spark: SparkSession, folder: str, root: str | None = N
     return replay_loads(spark, tables.rfm_loads(spark, folder), root)
 
 
+def snapshot_by_values(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Customer history that opens a version for every changed value, restated spend included,
+    and closes the versions of customers who vanish from the warehouse loads."""
+    return value_history.apply_loads(spark, tables.rfm_loads(spark, folder), root or run_dir(spark, "customer_value_history"))
+
+
 def scd2_current_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every customer in the replayed history."""
     return history.current_rows(customer_rfm_snapshot(spark, folder))

@@ -32,7 +32,7 @@ PRODUCT_DOCUMENT_SCHEMA = (
 )
 
 class PipelineFailed(RuntimeError):
-    """A run stopped at a failed gate, validation or test; ``outputs`` lists what it wrote."""
+    """A run's data tests failed; ``outputs`` lists what it wrote."""
 
     def __init__(self, message: str, outputs: DataFrame):
         super().__init__(message)
@@ -173,23 +173,10 @@ def warehouse_load(
 
     Returns (table_name, row_count, status); raises when a table is empty.
     """
-    counts = []
-    for name, source in (("product_revenue", products_dir), ("customer_rfm", rfm_dir)):
-        writer = files.read_parquet_parts(spark, source).write.mode("overwrite").format("parquet")
-        writer.option("path", f"{location}/{name}").saveAsTable(name)
-        counts.append((name, spark.table(name).count()))
-    report = spark.createDataFrame(counts, "table_name string, row_count bigint").withColumn(
-        "status",
-        F.when(F.col("row_count") == 0, F.lit("error"))
-        .when(F.col("row_count") <= floor, F.lit("warning"))
-        .otherwise(F.lit("ok")),
-    )
-    for name, n in counts:
-        if n == 0:
-            raise quality.QualityError(f"zero rows loaded into {name}")
-        if n <= floor:
-            log.warning("low row count in %s: %d (expected more than %d)", name, n, floor)
-    return report
+    sources = {"product_revenue": products_dir, "customer_rfm": rfm_dir}
+    loaded = {name: files.load_table_truncate(spark, path, name, f"{location}/{name}", floor) for name, path in sources.items()}
+    report = spark.createDataFrame([(name, table.count()) for name, table in loaded.items()], "table_name string, row_count bigint")
+    return report.withColumn("status", F.when(F.col("row_count") <= floor, "warning").otherwise("ok"))
 
 
 def product_document_load(spark: SparkSession, products_dir: str, collection: str) -> DataFrame:
@@ -218,13 +205,16 @@ def marts_build(
     seed: DataFrame,
     root: str,
 ) -> DataFrame:
-    """Stages products and customers, runs the fifteen tests, then builds the marts
-    and one history run, only when every test passes. Returns the quality report."""
+    """Stages products and customers, adds a run to the customer history, and evaluates the
+    fifteen tests. Builds the marts only when every test passes, and raises otherwise, with the
+    quality report written and earlier marts left in place. Returns the quality report."""
     seed.write.mode("overwrite").format("parquet").option("path", f"{root}/country_tiers").saveAsTable(
         "customer_tier_mapping"
     )
     files.write_parquet(marts.stg_product_revenue(product_revenue), f"{root}/stg_product_revenue")
     files.write_parquet(rfm.stg_customer_rfm(customer_rfm), f"{root}/stg_customer_rfm")
+    # The history reads the loaded rows, not the staged ones, so failed tests don't concern it.
+    history.snapshot(spark, history_batch(customer_rfm), f"{root}/customer_rfm_history")
     products = spark.read.parquet(f"{root}/stg_product_revenue")
     customers = spark.read.parquet(f"{root}/stg_customer_rfm")
     files.write_parquet(quality.quality_report(products, customers), f"{root}/quality_report")
@@ -234,7 +224,6 @@ def marts_build(
     performance = spark.read.parquet(f"{root}/country_performance")
     tiers = spark.table("customer_tier_mapping")
     files.write_parquet(marts.country_tier_analysis(performance, tiers), f"{root}/country_tier_analysis")
-    history.snapshot(spark, history_batch(customer_rfm), f"{root}/customer_rfm_history")
     return report
 
 
@@ -253,51 +242,38 @@ def local_daily_etl(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def cloud_daily_etl(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Cloud daily run: validated strict cleaning, gated ranking and RFM, warehouse
-    loads, lookup, staging, the fifteen tests, then marts and history when all pass.
+    """Cloud daily run: validated strict cleaning, gated ranking and RFM, warehouse loads,
+    lookup, staging, customer history and the fifteen tests, then the marts when all pass.
 
-    Returns (output, row_count) for every output written. At the first failed gate,
-    validation or test it stops and raises ``PipelineFailed`` carrying the outputs
-    written so far; earlier outputs stay in place.
+    Returns (output, row_count) for every output written. A failed gate or validation raises
+    ``QualityError`` and nothing after it is written. Failed tests raise ``PipelineFailed``,
+    which carries the outputs: all but the marts. Earlier outputs stay in place.
     """
     root = root or run_dir(spark, "cloud_daily_etl")
-    written: list[tuple[str, int]] = []
-
-    def note(name: str, path: str) -> None:
-        written.append((name, spark.read.parquet(path).count()))
-
-    def result() -> DataFrame:
-        return spark.createDataFrame(written, "output string, row_count bigint")
-
-    try:
-        ingest_strict(spark, tables.retail_lines(spark, folder), f"{root}/cleaned_lines")
-        note("cleaned_lines", f"{root}/cleaned_lines")
-        transform_rank_and_rfm(spark, f"{root}/cleaned_lines", f"{root}/product_revenue", f"{root}/customer_rfm")
-        note("product_revenue", f"{root}/product_revenue")
-        note("customer_rfm", f"{root}/customer_rfm")
-        warehouse_load(spark, f"{root}/product_revenue", f"{root}/customer_rfm", f"{root}/warehouse")
-        products = spark.table("product_revenue")
-        customers = spark.table("customer_rfm")
-        seed = tables.country_tiers(spark, folder)
-    except quality.QualityError as err:
-        raise PipelineFailed(str(err), result()) from err
+    ingest_strict(spark, tables.retail_lines(spark, folder), f"{root}/cleaned_lines")
+    transform_rank_and_rfm(spark, f"{root}/cleaned_lines", f"{root}/product_revenue", f"{root}/customer_rfm")
+    warehouse_load(spark, f"{root}/product_revenue", f"{root}/customer_rfm", f"{root}/warehouse")
+
+    def outputs(*marts_written: str) -> DataFrame:
+        paths = {name: f"{root}/{name}" for name in ("cleaned_lines", "product_revenue", "customer_rfm")}
+        paths |= {name: f"{root}/marts/{name}" for name in ("stg_product_revenue", "stg_customer_rfm", "quality_report", *marts_written)}
+        counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+        counts.append(("customer_rfm_history", history.read_history(spark, f"{root}/marts/customer_rfm_history").count()))
+        return spark.createDataFrame(counts, "output string, row_count bigint")
+
+    products, customers = spark.table("product_revenue"), spark.table("customer_rfm")
     try:
-        marts_build(spark, products, customers, seed, f"{root}/marts")
-    except quality.QualityError as err:
-        for name in ("stg_product_revenue", "stg_customer_rfm", "quality_report"):
-            note(name, f"{root}/marts/{name}")
-        raise PipelineFailed(str(err), result()) from err
-    for name in ("stg_product_revenue", "stg_customer_rfm", "quality_report", "country_performance", "country_tier_analysis"):
-        note(name, f"{root}/marts/{name}")
-    written.append(("customer_rfm_history", history.read_history(spark, f"{root}/marts/customer_rfm_history").count()))
-    return result()
+        marts_build(spark, products, customers, tables.country_tiers(spark, folder), f"{root}/marts")
+    except quality.TestsFailed as err:
+        raise PipelineFailed(str(err), outputs()) from err
+    return outputs("country_performance", "country_tier_analysis")
 
 
 def cloud_daily_etl_outputs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Runs ``cloud_daily_etl`` and returns the outputs it wrote, also when it stopped
-    early (the failure is logged), for run reports and dashboards."""
+    """Runs ``cloud_daily_etl`` and returns the outputs it wrote, also when data tests failed
+    (which is logged), for run reports and dashboards. Failed gates and validations raise."""
     try:
         return cloud_daily_etl(spark, folder, root)
     except PipelineFailed as failed:
-        log.error("cloud daily run stopped: %s", failed)
+        log.error("cloud daily run failed its tests: %s", failed)
         return failed.outputs

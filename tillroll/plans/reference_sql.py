@@ -613,3 +613,29 @@ SELECT LoadId, load_rows, no_customer, coalesce(customers, 0) AS customers, coal
        (SELECT count(DISTINCT CustomerId) FROM picked b WHERE b._seq < LoadId AND b.CustomerId NOT IN
           (SELECT CustomerId FROM picked n WHERE n._seq = LoadId)) AS missing
 FROM totals LEFT JOIN counts ON _seq = LoadId"""
+
+SNAPSHOT_BY_VALUES_SQL = """
+WITH times AS (
+  SELECT LoadId, max(LoadedAt) AS at, row_number() OVER (ORDER BY LoadId) AS place FROM rfm_loads GROUP BY LoadId),
+picked AS (
+  SELECT CAST(CustomerID AS BIGINT) AS id, Country, Monetary, Frequency, LastPurchaseRecency, LoadId
+  FROM rfm_loads WHERE CustomerID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CAST(CustomerID AS BIGINT), LoadId ORDER BY LastPurchaseRecency DESC NULLS LAST,
+                             Monetary DESC NULLS LAST, Country ASC NULLS LAST, Frequency DESC NULLS LAST) = 1),
+placed AS (SELECT * FROM picked JOIN times USING (LoadId)),
+-- A version starts where the load before has no equal row of the customer.
+starts AS (
+  SELECT a.* FROM placed a LEFT JOIN placed b ON a.id = b.id AND b.place = a.place - 1
+   AND (a.Country, a.Monetary, a.Frequency, a.LastPurchaseRecency) IS NOT DISTINCT FROM
+       (b.Country, b.Monetary, b.Frequency, b.LastPurchaseRecency)
+  WHERE b.id IS NULL),
+-- It ends at the first later load without an equal row.
+ends AS (
+  SELECT s.id, s.place, min(t.place) AS stop FROM starts s JOIN times t ON t.place > s.place
+  LEFT JOIN placed b ON b.id = s.id AND b.place = t.place
+   AND (s.Country, s.Monetary, s.Frequency, s.LastPurchaseRecency) IS NOT DISTINCT FROM
+       (b.Country, b.Monetary, b.Frequency, b.LastPurchaseRecency)
+  WHERE b.id IS NULL GROUP BY s.id, s.place)
+SELECT s.id AS CustomerId, Country, Monetary, Frequency, LastPurchaseRecency, s.LoadId AS opened_load, t.LoadId AS closed_load,
+       md5(s.id || '|' || s.LoadId) AS dbt_scd_id, s.at AS dbt_updated_at, s.at AS dbt_valid_from, t.at AS dbt_valid_to
+FROM starts s LEFT JOIN ends e ON e.id = s.id AND e.place = s.place LEFT JOIN times t ON t.place = e.stop"""
