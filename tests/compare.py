@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["retail_lines", "landed_files", "country_tiers", "rfm_loads", "legacy_cleaned"]
+TABLES = ["retail_lines", "landed_files", "country_tiers", "rfm_loads", "legacy_cleaned", "orders", "lineitem", "events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -96,6 +96,7 @@ def test_a_commit_without_its_record_is_not_read(spark, scratch):
 
 
 HISTORY_SQL = [
+    ("lines_as_of_rfm", "LINES_AS_OF_RFM_SQL"),
     ("snapshot_by_values", "SNAPSHOT_BY_VALUES_SQL"),
     ("customer_rfm_snapshot", "CUSTOMER_RFM_SNAPSHOT_SQL"),
     ("scd2_current_rows", "SCD2_CURRENT_ROWS_SQL"),

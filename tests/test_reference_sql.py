@@ -52,6 +52,9 @@ PAIRS = [
     ("basket_size_trend", sql.BASKET_SIZE_TREND_SQL),
     ("revenue_restatements", sql.REVENUE_RESTATEMENTS_SQL),
     ("snapshot_merge_audit", sql.SNAPSHOT_MERGE_AUDIT_SQL),
+    ("revenue_cube", sql.REVENUE_CUBE_SQL),
+    ("load_differences", sql.LOAD_DIFFERENCES_SQL),
+    ("open_orders_over_time", sql.OPEN_ORDERS_OVER_TIME_SQL),
     ("product_pairs", sql.PRODUCT_PAIRS_SQL),
     ("quarantine_bad_lines", sql.QUARANTINE_BAD_LINES_SQL),
     ("repair_nanosecond_timestamps", sql.REPAIR_NANOSECOND_TIMESTAMPS_SQL),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import (
     baskets,
     cleaning,
+    cube,
+    differences,
     history,
     marts,
     models,
@@ -19,11 +21,15 @@ from tillroll.operators import (
     reports,
     returns,
     rfm,
+    timelines,
 )
 from tillroll.session import materialize
 from tillroll.sources import tables
 
 
+RFM_COLUMNS = ["CustomerID", "Country", "Monetary", "Frequency", "LastPurchaseRecency"]
+
+
 def _strict(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_strict(tables.retail_lines(spark, folder))
 
@@ -328,3 +334,21 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue forecast per country for the four weeks after the data ends."""
     return models.revenue_forecast(_strict(spark, folder))
+
+
+# ---------------------------------------------------------------- changes and times
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, invoices and customers by country, product and month, with all subtotals."""
+    return cube.revenue_cube(_strict(spark, folder))
+
+
+def load_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of customer RFM that each warehouse load added, removed or repeated."""
+    return differences.load_differences(tables.rfm_loads(spark, folder), RFM_COLUMNS)
+
+
+def open_orders_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and value of the orders that were open on each day."""
+    return timelines.open_orders_over_time(tables.read_table(spark, folder, "orders"), tables.read_table(spark, folder, "lineitem"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import zoneless
-from tillroll.operators import cleaning, history, ranking, value_history
+from tillroll.operators import cleaning, history, ranking, timelines, value_history
 from tillroll.session import run_dir
 from tillroll.sources import tables
 
@@ -64,6 +64,12 @@ def scd2_as_of(spark: SparkSession, folder: str, t: datetime = AS_OF) -> DataFra
     return history.as_of(customer_rfm_snapshot(spark, folder), t)
 
 
+def lines_as_of_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales line with the customer's spend and frequency as known when it was sold."""
+    lines = cleaning.clean_strict(tables.retail_lines(spark, folder))
+    return timelines.lines_as_of_rfm(lines, customer_rfm_snapshot(spark, folder))
+
+
 def history_from_lines(spark: SparkSession, strict_lines: DataFrame, root: str, cuts=HISTORY_CUTS) -> DataFrame:
     """Replays growing cuts of cleaned lines (InvoiceDate before each bound, the last
     cut taking every line) through the snapshot rules.

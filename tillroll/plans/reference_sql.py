@@ -639,3 +639,58 @@ ends AS (
 SELECT s.id AS CustomerId, Country, Monetary, Frequency, LastPurchaseRecency, s.LoadId AS opened_load, t.LoadId AS closed_load,
        md5(s.id || '|' || s.LoadId) AS dbt_scd_id, s.at AS dbt_updated_at, s.at AS dbt_valid_from, t.at AS dbt_valid_to
 FROM starts s LEFT JOIN ends e ON e.id = s.id AND e.place = s.place LEFT JOIN times t ON t.place = e.stop"""
+
+SALES_BY_MONTH_TABLE_SQL = "WITH " + STRICT_LINES + f"""
+SELECT {_MONTH.format("InvoiceDate")} AS month, count(*) AS lines,
+       CAST(round(sum(CAST(TotalPrice AS DECIMAL(28,6))), 2) AS DOUBLE) AS revenue, count(DISTINCT s.FileId) AS files,
+       arg_max(s.FileId, (LandedAt IS NULL, coalesce(LandedAt, TIMESTAMP '2000-01-01'), s.FileId)) AS last_file
+FROM strict s LEFT JOIN landed_files f ON s.FileId = f.FileId GROUP BY 1"""
+
+LINES_AS_OF_RFM_SQL = "WITH " + STRICT_LINES + "," + _LOAD_ROWS + _history("load_rows") + """
+SELECT InvoiceNo, StockCode, InvoiceDate, s.CustomerID, TotalPrice, FileId, dbt_valid_from AS valid_from,
+       v.Monetary AS known_monetary, v.Frequency AS known_frequency
+FROM strict s LEFT JOIN versions v ON v.CustomerId = CAST(s.CustomerID AS BIGINT) AND InvoiceDate IS NOT NULL
+ AND (dbt_valid_from IS NULL OR dbt_valid_from <= InvoiceDate) AND (dbt_valid_to IS NULL OR dbt_valid_to > InvoiceDate)"""
+
+OPEN_ORDERS_OVER_TIME_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series((SELECT date_trunc('day', min(o_orderdate)) FROM orders),
+                                     (SELECT date_trunc('day', max(l_shipdate)) FROM lineitem), INTERVAL 1 DAY)) AS DATE) AS day),
+shipped AS (
+  SELECT l_orderkey, max(coalesce(CAST(l_shipdate AS DATE), DATE '9999-01-01')) AS last FROM lineitem GROUP BY l_orderkey)
+SELECT day, count(o_orderkey) AS open_orders,
+       coalesce(CAST(round(sum(CAST(o_totalprice AS DECIMAL(28,6))), 2) AS DOUBLE), 0) AS open_value
+FROM days LEFT JOIN (orders JOIN shipped ON o_orderkey = l_orderkey) ON CAST(o_orderdate AS DATE) <= day AND last > day
+GROUP BY day"""
+
+REVENUE_CUBE_SQL = "WITH " + STRICT_LINES + f""",
+rows AS (SELECT {_clean("Country")} AS Country, StockCode, {_MONTH.format("InvoiceDate")} AS month,
+                InvoiceNo, CustomerID, TotalPrice FROM strict)
+SELECT Country, StockCode, month, grouping(Country) = 1 AS all_countries, grouping(StockCode) = 1 AS all_products,
+       grouping(month) = 1 AS all_months, count(*) AS lines,
+       CAST(round(sum(CAST(TotalPrice AS DECIMAL(28,6))), 2) AS DOUBLE) AS revenue,
+       count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers
+FROM rows GROUP BY CUBE (Country, StockCode, month)"""
+
+LOAD_DIFFERENCES_SQL = """
+WITH counts AS (
+  SELECT LoadId, CustomerID, Country, Monetary, Frequency, LastPurchaseRecency, count(*) AS n
+  FROM rfm_loads GROUP BY ALL),
+loads AS (SELECT LoadId, lag(LoadId) OVER (ORDER BY LoadId) AS previous FROM (SELECT DISTINCT LoadId FROM rfm_loads)),
+before AS (SELECT l.LoadId, c.* EXCLUDE (LoadId) FROM counts c JOIN loads l ON c.LoadId = l.previous)
+SELECT coalesce(a.LoadId, b.LoadId) AS LoadId, coalesce(a.CustomerID, b.CustomerID) AS CustomerID,
+       coalesce(a.Country, b.Country) AS Country, coalesce(a.Monetary, b.Monetary) AS Monetary,
+       coalesce(a.Frequency, b.Frequency) AS Frequency,
+       coalesce(a.LastPurchaseRecency, b.LastPurchaseRecency) AS LastPurchaseRecency,
+       coalesce(b.n, 0) AS copies_before, coalesce(a.n, 0) AS copies_after
+FROM counts a FULL JOIN before b ON a.LoadId = b.LoadId
+ AND (a.CustomerID, a.Country, a.Monetary, a.Frequency, a.LastPurchaseRecency) IS NOT DISTINCT FROM
+     (b.CustomerID, b.Country, b.Monetary, b.Frequency, b.LastPurchaseRecency)
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)"""
+
+#: Exact counts, which the rolling estimates approach.
+ACTIVE_CUSTOMERS_EXACT_SQL = "WITH " + STRICT_LINES + """,
+bought AS (SELECT CAST(InvoiceDate AS DATE) AS d, CustomerID FROM strict WHERE InvoiceDate IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM bought), (SELECT max(d) FROM bought), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT day, count(*) FILTER (d = day) AS lines, count(DISTINCT CustomerID) AS active_customers
+FROM days LEFT JOIN bought ON d BETWEEN day - 29 AND day GROUP BY day"""

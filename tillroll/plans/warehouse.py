@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import clean_string, exact_sum_rounded, nanos_to_micros_ntz, surrogate_key
-from tillroll.operators import cleaning, marts, quality, ranking, rfm
+from tillroll.functions.columns import clean_string, exact_money, exact_sum_rounded, nanos_to_micros_ntz, surrogate_key
+from tillroll.operators import cleaning, marts, quality, ranking, rfm, timelines
 from tillroll.session import run_dir
-from tillroll.sources import files, tables
+from tillroll.sources import files, monthly, tables
 
 # Value of the old export's InvoiceDate that stands for a missing date.
 NO_DATE = -1
@@ -147,3 +147,39 @@ def materialize_models(spark: SparkSession, folder: str, root: str | None = None
     names = ["stg_product_revenue", "stg_customer_rfm", "country_performance", "country_tier_analysis"]
     described = [describe_table(spark.table(name), name) for name in names]
     return described[0].unionByName(described[1]).unionByName(described[2]).unionByName(described[3])
+
+
+# ---------------------------------------------------------------- tables kept by month and day
+
+
+def sales_by_month_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Keeps the cleaned lines in a table partitioned by month, and describes its months.
+
+    All files but the newest are added at once, as in a first load, and then the newest, as in
+    a daily run. ``last_file`` is a month's file that landed last; files without an entry in
+    ``landed_files`` count as landing after all others.
+    """
+    path = path or f"{run_dir(spark, 'sales_by_month')}/sales"
+    lines = cleaning.clean_strict(tables.retail_lines(spark, folder))
+    landed = tables.landed_files(spark, folder).select("FileId", "LandedAt")
+    arrival = F.struct(F.col("LandedAt").isNull().alias("unlisted"), "LandedAt", "FileId")
+    newest = landed.agg(F.max(arrival)["FileId"].alias("id")).first()["id"]
+    monthly.add_lines(spark, lines.where(~F.col("FileId").eqNullSafe(F.lit(newest))), path)
+    monthly.add_lines(spark, lines.where(F.col("FileId") == F.lit(newest)), path)
+    parts = monthly.read_months(spark, path).groupBy("month", "FileId").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(exact_money("TotalPrice")).alias("revenue")
+    )
+    return parts.join(landed, "FileId", "left").groupBy("month").agg(
+        F.sum("lines").alias("lines"),
+        F.round(F.sum("revenue"), 2).cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("files"),
+        F.max(arrival)["FileId"].alias("last_file"),
+    )
+
+
+def active_customers_rolling(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Stores a summary of each day's customers, and from these tells how many were active in the
+    30 days up to each day."""
+    path = path or f"{run_dir(spark, 'active_customers')}/days"
+    files.write_parquet(timelines.daily_customers(cleaning.clean_strict(tables.retail_lines(spark, folder))), path)
+    return timelines.active_customers(spark.read.parquet(path))
