@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.keyed import read_if_exists
+
 MONTH = "month"
 
 
@@ -39,12 +40,8 @@ def add_lines(spark: SparkSession, lines: DataFrame, path: str, time: str = "Inv
     months = [r[MONTH] for r in lines.select(MONTH).distinct().collect()]  # a row for each month
     if not months:
         return []
-    try:
-        kept = read_months(spark, path, months).join(lines.select(file).distinct(), file, "left_anti")
-        lines = kept.select(lines.columns).unionByName(lines)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
+    stored = read_if_exists(spark, path, lines.schema).where(in_months(months))
+    lines = stored.join(lines.select(file).distinct(), file, "left_anti").select(lines.columns).unionByName(lines)
     # Rebalancing gives a month one file, or several where it is large.
     writer = lines.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(MONTH).parquet(path)
