@@ -3,11 +3,13 @@
 import os
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import nanos_to_micros_ntz
 from tillroll.sources import files
-from tillroll.sources.repair import repair_nanoseconds
+from tillroll.sources.repair import nanosecond_columns, repair_nanoseconds
 
 RFM_SCHEMA = "CustomerID double, Country string, Monetary double, Frequency bigint, LastPurchaseRecency timestamp_ntz"
 
@@ -74,3 +76,12 @@ def test_nanosecond_repair(spark, scratch):
     assert dict(repaired.select("id", "t").collect()) == got
     assert spark.read.parquet(f"{scratch}/legacy").schema["t"].dataType.typeName() == "long"
     assert repaired.where(F.col("t").isNull()).count() == 0
+
+
+def test_nanosecond_columns_are_found_by_uri(spark, scratch):
+    times = pa.array([1291191960123456789, None], pa.timestamp("ns"))
+    os.makedirs(f"{scratch}/old")
+    pq.write_table(pa.table({"a": times, "b": times.cast(pa.timestamp("us"), safe=False), "c": [1, 2]}), f"{scratch}/old/x.parquet")
+    assert nanosecond_columns(spark, f"file://{scratch}/old") == ["a"]
+    fixed = repair_nanoseconds(spark, f"file://{scratch}/old", f"{scratch}/new")
+    assert [r.a for r in fixed.orderBy("c").collect()] == [datetime(2010, 12, 1, 8, 26, 0, 123456), None]

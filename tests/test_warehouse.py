@@ -10,9 +10,9 @@ from tests.compare import assert_same, duck, rows_of_sql
 from tests.conftest import data_root
 from tillroll.operators.quality import QualityError
 from tillroll.plans import reference_sql as sql
-from tillroll.plans import warehouse
-from tillroll.operators import timelines
-from tillroll.sources import monthly
+from tillroll.operators import history, timelines
+from tillroll.plans import erasure, pipelines, warehouse
+from tillroll.sources import monthly, tables
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -93,3 +93,25 @@ def test_active_customers_are_close_to_exact_counts(spark, scratch, name):
     # Another period needs the stored summaries only.
     week = timelines.active_customers(spark.read.parquet(f"{scratch}/days"), 7).agg(F.max("active_customers")).first()[0]
     assert 0 < week < max(customers for *_, customers in exact)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_customer_profiles_are_replaced(spark, scratch, name):
+    folder = os.path.join(data_root(), name)
+    warehouse.customer_profiles(spark, folder, scratch)
+    assert_same(warehouse.customer_profiles(spark, folder, scratch), duck(folder), sql.CUSTOMER_PROFILES_SQL)
+
+
+def test_inactive_customers_are_erased_everywhere(spark, small_dir, scratch):
+    pipelines.cloud_daily_etl_outputs(spark, small_dir, scratch)
+    read = lambda name: spark.read.parquet(f"{scratch}/{name}")
+    sales = lambda: sorted(read("cleaned_lines").groupBy("Country", "StockCode").agg(F.count("*"), F.sum(F.col("TotalPrice").cast("decimal(28,6)"))).collect(), key=str)
+    before, customers = sales(), read("customer_rfm").select("CustomerID").distinct().count()
+    for _ in range(2):
+        assert_same(erasure.erase_inactive(spark, small_dir, scratch), duck(small_dir), sql.ERASE_INACTIVE_CUSTOMERS_SQL)
+        assert sales() == before
+        gone = [r.CustomerID for r in erasure.inactive_customers(tables.retail_lines(spark, small_dir), erasure.INACTIVE_SINCE).collect()]
+        assert 0 < len(gone) and read("customer_rfm").select("CustomerID").distinct().count() < customers
+        for stored in ("cleaned_lines", "customer_rfm", "warehouse/customer_rfm", "marts/stg_customer_rfm", "marts/customer_rfm_history/data"):
+            assert read(stored).where(F.col("CustomerId").isin(gone)).count() == 0 < read(stored).count()
+    assert history.read_history(spark, f"{scratch}/marts/customer_rfm_history").count() == read("marts/stg_customer_rfm").count()

@@ -21,6 +21,8 @@ from tillroll.operators import (
     reports,
     returns,
     rfm,
+    sequences,
+    similar,
     timelines,
 )
 from tillroll.session import materialize
@@ -352,3 +354,13 @@ def load_differences(spark: SparkSession, folder: str) -> DataFrame:
 def open_orders_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Number and value of the orders that were open on each day."""
     return timelines.open_orders_over_time(tables.read_table(spark, folder, "orders"), tables.read_table(spark, folder, "lineitem"))
+
+
+def similar_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product texts that differ by one or two characters, likely typing errors."""
+    return similar.similar_descriptions(tables.retail_lines(spark, folder))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of products that at least a fifth of all customers bought in that order."""
+    return sequences.purchase_sequences(_strict(spark, folder))

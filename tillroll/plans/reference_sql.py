@@ -694,3 +694,41 @@ bought AS (SELECT CAST(InvoiceDate AS DATE) AS d, CustomerID FROM strict WHERE I
 days AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM bought), (SELECT max(d) FROM bought), INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT day, count(*) FILTER (d = day) AS lines, count(DISTINCT CustomerID) AS active_customers
 FROM days LEFT JOIN bought ON d BETWEEN day - 29 AND day GROUP BY day"""
+
+_BY_SPEND = """
+{name}_spend AS (
+  SELECT CustomerId, {name}, sum(amount) AS spend FROM bought WHERE {name} IS NOT NULL GROUP BY CustomerId, {name}
+  QUALIFY row_number() OVER (PARTITION BY CustomerId ORDER BY spend DESC, {name}) <= {most}),
+{name}_list AS (SELECT CustomerId, list({name} ORDER BY spend DESC, {name}) AS found FROM {name}_spend GROUP BY CustomerId)"""
+
+CUSTOMER_PROFILES_SQL = "WITH " + STRICT_LINES + f""",
+bought AS (
+  SELECT CAST(CustomerID AS BIGINT) AS CustomerId, InvoiceNo, InvoiceDate, StockCode, {_clean("Country")} AS Country,
+         CAST(TotalPrice AS DECIMAL(28,6)) AS amount FROM strict),""" + _BY_SPEND.format(name="Country", most=1000000) + "," + _BY_SPEND.format(name="StockCode", most=5) + """,
+returned AS (
+  SELECT CAST(CustomerID AS BIGINT) AS CustomerId, -sum(Quantity) AS units
+  FROM retail_lines WHERE InvoiceNo LIKE 'C%' GROUP BY 1)
+SELECT b.CustomerId, CAST(round(sum(amount), 2) AS DOUBLE) AS spend, count(DISTINCT InvoiceNo) AS invoices,
+       min(InvoiceDate) AS first_purchase, max(InvoiceDate) AS last_purchase, coalesce(any_value(c.found), []) AS countries,
+       coalesce(any_value(p.found), []) AS top_products, CAST(coalesce(any_value(units), 0) AS BIGINT) AS returned_units
+FROM bought b LEFT JOIN Country_list c ON b.CustomerId = c.CustomerId
+LEFT JOIN StockCode_list p ON b.CustomerId = p.CustomerId LEFT JOIN returned r ON b.CustomerId = r.CustomerId
+GROUP BY b.CustomerId"""
+
+ERASE_INACTIVE_CUSTOMERS_SQL = "WITH " + STRICT_LINES + """,
+old AS (
+  SELECT CustomerID FROM retail_lines GROUP BY CustomerID
+  HAVING max(try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')) < TIMESTAMP '2023-01-01')
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+       CASE WHEN CustomerID NOT IN (SELECT CustomerID FROM old WHERE CustomerID IS NOT NULL) THEN CustomerID END AS CustomerID,
+       Country, FileId, TotalPrice FROM strict"""
+
+STREAMING_VISITS_SQL = """
+WITH known AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS gap FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit
+  FROM known)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, visit"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import clean_string, exact_money, exact_sum_rounded, nanos_to_micros_ntz, surrogate_key
-from tillroll.operators import cleaning, marts, quality, ranking, rfm, timelines
+from tillroll.operators import cleaning, marts, profiles, quality, ranking, rfm, timelines
 from tillroll.session import run_dir
-from tillroll.sources import files, monthly, tables
+from tillroll.sources import files, keyed, monthly, tables
 
 # Value of the old export's InvoiceDate that stands for a missing date.
 NO_DATE = -1
@@ -183,3 +183,13 @@ def active_customers_rolling(spark: SparkSession, folder: str, path: str | None
     path = path or f"{run_dir(spark, 'active_customers')}/days"
     files.write_parquet(timelines.daily_customers(cleaning.clean_strict(tables.retail_lines(spark, folder))), path)
     return timelines.active_customers(spark.read.parquet(path))
+
+
+def customer_profiles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Writes one JSON document per customer, in place of the customer's earlier one."""
+    path = path or f"{run_dir(spark, 'customer_profiles')}/documents"
+    raw, options = tables.retail_lines(spark, folder), {"timestampNTZFormat": files.MICROS_NTZ_FORMAT, "ignoreNullFields": False}
+    found = profiles.customer_profiles(raw, cleaning.clean_strict(raw)).persist()
+    keyed.merge_rows(found, path, ["CustomerId"], format="json", **options)
+    found.unpersist()
+    return keyed.keyed_rows(spark, path, profiles.SCHEMA, format="json", **options)

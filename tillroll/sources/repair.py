@@ -9,7 +9,6 @@ original files are left untouched.
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,20 @@ from tillroll.sources.files import write_parquet
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def nanosecond_columns(path: str) -> list[str]:
-    """Names of TIMESTAMP(NANOS) columns, read from one local file footer."""
-    import pyarrow.parquet as pq
-
-    first = path if os.path.isfile(path) else sorted(glob.glob(os.path.join(path, "*.parquet")))[0]
-    schema = pq.read_schema(first)
-    return [f.name for f in schema if str(f.type).startswith("timestamp[ns")]
+def nanosecond_columns(spark: SparkSession, path: str) -> list[str]:
+    """Names of TIMESTAMP(NANOS) columns, from the footer of one file on any Hadoop path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+    first = files.orderBy("path").first()
+    if first is None:
+        return []
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(first["path"]), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = list(reader.getFooter().getFileMetaData().getSchema().getFields())
+        return [f.getName() for f in fields if str(f.getLogicalTypeAnnotation()).startswith("TIMESTAMP(NANOS")]
+    finally:
+        reader.close()
 
 
 def repair_nanoseconds(
@@ -35,13 +41,13 @@ def repair_nanoseconds(
 ) -> DataFrame:
     """Copies ``source`` to ``target`` with nanosecond columns as microsecond ``timestamp_ntz``.
 
-    ``columns`` names the nanosecond columns; by default they are found in the file
-    footer (local paths only). The session setting that exposes nanosecond
+    ``columns`` names the nanosecond columns; by default they are found in a file's
+    footer. The session setting that exposes nanosecond
     timestamps as longs is restored after the write.
     """
     if os.path.abspath(source) == os.path.abspath(target):
         raise ValueError("the repaired dataset must be written to a new path")
-    names = columns if columns is not None else nanosecond_columns(source)
+    names = columns if columns is not None else nanosecond_columns(spark, source)
     previous = spark.conf.get(NANOS_AS_LONG, "false")
     spark.conf.set(NANOS_AS_LONG, "true")
     try:
