@@ -2,6 +2,8 @@
 
 import math
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,10 +33,30 @@ def test_segments_are_ordered_by_spend(strict):
     assert len(means) == 4 and means == sorted(means, reverse=True)
 
 
-def test_recommendations_shape(strict):
+def test_recommendations_are_new_to_the_customer(strict):
     recs = models.product_recommendations(strict, per_customer=5)
-    per = recs.groupBy("CustomerId").agg(F.count("*").alias("n"), F.min("rank"), F.max("rank")).collect()
-    assert per and all(r["n"] == 5 and r["min(rank)"] == 1 and r["max(rank)"] == 5 for r in per)
+    owned = strict.select(F.col("CustomerID").cast("bigint").alias("CustomerId"), "StockCode")
+    assert recs.count() > 0 and recs.join(owned, ["CustomerId", "StockCode"], "left_semi").count() == 0
+    per = recs.groupBy("CustomerId").agg(F.count("*").alias("n"), F.max("rank").alias("last")).collect()
+    assert all(r["n"] == r["last"] <= 5 for r in per) and len(per) > 0.9 * owned.select("CustomerId").distinct().count()
+
+
+def test_recommendations_beat_best_sellers_where_tastes_differ(spark):
+    """Two groups of customers buy from two sets of products, and everybody buys a few others.
+    One product of each customer's set is held out."""
+    pick, lines, held = random.Random(4), [], {}
+    for c in range(60):
+        taste = [f"{'ab'[c % 2]}{i}" for i in range(8)]
+        held[c] = pick.choice(taste)
+        for invoice in range(6):
+            chosen = [x for x in pick.sample(taste, 4) if x != held[c]] + pick.sample(["x1", "x2", "x3"], 1 + c % 2)
+            lines += [(float(c), f"{c}-{invoice}", x) for x in chosen]
+    found = models.product_recommendations(spark.createDataFrame(lines, "CustomerID double, InvoiceNo string, StockCode string"), per_customer=2)
+    hits = sum(held[r.CustomerId] == r.StockCode for r in found.collect())
+    counts = Counter(x for _, _, x in set(lines))
+    owned = {c: {x for d, _, x in lines if d == c} for c in held}
+    best = sum(held[c] in [x for x, _ in counts.most_common() if x not in owned[c]][:2] for c in held)
+    assert hits > 50 > best
 
 
 def test_forecast_covers_the_horizon(strict):

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, cleaning, ranking, rfm
-from tillroll.operators.ranks import count_smaller_many
+from tillroll.operators.ranks import count_smaller, score_cuts
 from tillroll.sources import tables
 
 
@@ -37,11 +37,12 @@ def test_count_smaller_matches_brute_force(spark):
     values = [5, 5, 5, 5, 1, 2, 2, None, 9, 7, 7, 3, 5, 0, -4, None, 11]
     df = spark.createDataFrame([(i, v, None if v is None else v * 1.5) for i, v in enumerate(values)],
                                "id int, a long, b double")
-    out = {r.id: (r.a_lt, r.b_lt) for r in count_smaller_many(df, {"a": "a_lt", "b": "b_lt"}, ranges=4).collect()}
     present = [v for v in values if v is not None]
-    for i, v in enumerate(values):
-        expected = None if v is None else sum(1 for w in present if w < v)
-        assert out[i] == (expected, expected)
+    expected = {(name, v * times, sum(w < v for w in present)) for name, times in (("a", 1.0), ("b", 1.5)) for v in present}
+    assert set(map(tuple, count_smaller(df, ["a", "b"], ranges=4).collect())) == expected
+    cuts = score_cuts(df, ["a"], 5, len(values))["a"]
+    for v in present:
+        assert 1 + sum(v >= c for c in cuts) == 1 + 5 * sum(w < v for w in present) // len(values)
 
 
 def test_itemsets_and_pairs_match_brute_force(spark):

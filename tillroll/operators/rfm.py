@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import clean_string, round_money, zoneless
 from tillroll.operators.ranking import line_amount, top_n_per_group
-from tillroll.operators.ranks import count_smaller_many
+from tillroll.operators.ranks import score_cuts
 from tillroll.session import materialize
 
 RFM_KEYS = ["CustomerID", "Country"]
@@ -129,10 +129,10 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
 
     ``f_score = 1 + floor(5 × customers with smaller Frequency / n)``, ``m_score``
     likewise for Monetary, and ``r_score`` counts customers with *larger* recency_days
-    (older purchases). Equal values get equal scores. Positions come from a
-    distributed rank (see ``count_smaller``), never from a single-partition window.
+    (older purchases). Equal values get equal scores. Four cut-off values per score,
+    from a distributed rank, decide for every customer without a join.
     """
-    # The staged customers feed the quantiles, the ranks and the joins: computed once.
+    # The staged customers feed the quantiles, the ranks and the scores: computed once.
     staged = materialize(staged)
     # Two scalars, read once: the reference time and the number of customers.
     stats = staged.agg(
@@ -148,17 +148,18 @@ def rfm_scores(staged: DataFrame) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.col("LastPurchaseRecency"), t)
     base = staged.withColumn("recency_days", F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     base = base.withColumn("_neg_recency", -F.col("recency_days"))
-    scored = count_smaller_many(base, {"Frequency": "_f_lt", "Monetary": "_m_lt", "_neg_recency": "_r_lt"})
+    cuts = score_cuts(base, ["Frequency", "Monetary", "_neg_recency"], 5, n)
 
     def score(c: str) -> Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / F.lit(n))).cast("int")
+        reached = sum((F.when(F.col(c).cast("double") >= cut, 1).otherwise(0) for cut in cuts[c]), F.lit(1))
+        return F.when(F.col(c).isNotNull(), reached).cast("int")
 
-    out = scored.select(
+    out = base.select(
         "CustomerId",
         "recency_days",
-        score("_r_lt").alias("r_score"),
-        score("_f_lt").alias("f_score"),
-        score("_m_lt").alias("m_score"),
+        score("_neg_recency").alias("r_score"),
+        score("Frequency").alias("f_score"),
+        score("Monetary").alias("m_score"),
     )
     return out.withColumn(
         "rfm_cell",
