@@ -19,8 +19,10 @@ U64 = np.uint64
 BACKOFF = 0.4
 #: Words in the longest n-grams.
 LONGEST = 3
-#: Bytes that are sent of each hash and of each count.
-KEY, COUNT = 6, 4
+#: Bytes that are sent of each hash and of each count. A bucket names the rest of the hash and has
+#: a few million n-grams however large the corpus is, so that about one in 300,000 is taken for
+#: another.
+KEY, COUNT = 5, 4
 
 
 def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -72,11 +74,11 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         order = np.argsort(bucket, kind="stable")
         used, at = np.unique(bucket[order], return_index=True)
         parts = [order[a:b] for a, b in zip(at, np.r_[at[1:], len(order)])]
-        # The high 48 bits beside the bucket tell n-grams apart; answers come back in the same order.
+        # The high bits beside the bucket tell n-grams apart; answers come back in the same order.
         return pa.table({
             "bucket": pa.array(used, pa.int32()),
             "g": pa.array(np.full(len(used), table["g"][0].as_py()), pa.int32()),
-            "keys": pa.array([_planes(keys[x] >> U64(16), KEY) for x in parts], pa.binary()),
+            "keys": pa.array([_planes(keys[x] >> U64(64 - 8 * KEY), KEY) for x in parts], pa.binary()),
             "n": pa.array([_planes(n[x], COUNT) for x in parts], pa.binary()),
         })
 
