@@ -2,7 +2,7 @@
 
 Each task runs DuckDB beside its rows. Encoding is a recursive query over (word, position,
 token) rows: neighbouring tokens join the merge table, and every word contracts its leftmost
-pair of minimum rank until no pair joins. Decoding joins the tokens with their bytes and
+pair of minimum rank until no pair joins. Long words contract many such pairs in a round. Decoding joins the tokens with their bytes and
 aggregates them in order. Words repeat, so each distinct word of a piece of the input is
 encoded once.
 """
@@ -33,6 +33,8 @@ UNIT = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 CHUNK_BYTES, CHUNK_TOKENS = 10_000_000, 1_000_000
 #: Words in one query.
 QUERY_WORDS = 50_000
+#: Words from this many bytes on contract all the pairs at once that can't affect each other.
+LONG_WORD = 200
 
 # Rows are numbered over all words (n). ``step`` is (rank << 46) + bytes of the left token, so
 # with n in between a minimum finds the leftmost pair of lowest rank and the row it swallows.
@@ -51,6 +53,32 @@ WITH RECURSIVE t(w, n, id, round) AS (
 )
 SELECT w, id FROM t JOIN (SELECT w, max(round) AS round FROM t GROUP BY w) USING (w, round) ORDER BY n
 """
+# The same result for long words, which would take a round for each pair above. A round contracts
+# every occurrence of a word's pair of minimum rank (of c, and in a run of equal tokens every other
+# one) up to the first whose new token has a lower rank together with a neighbour: that one comes
+# next. Only what a round changes is kept, by place.
+ENCODE_LONG_SQL = """
+WITH RECURSIVE t(n, w, id, gone) USING KEY (n) AS (
+  SELECT n, w, id, false FROM tokens
+  UNION
+  (WITH live AS (
+     SELECT n, w, id, row_number() OVER o AS r, lead(n) OVER o AS next_n, lead(id) OVER o AS next,
+            lag(id) OVER o AS before, lead(id, 2) OVER o AS after
+     FROM recurring.t WHERE NOT gone WINDOW o AS (PARTITION BY w ORDER BY n)),
+   pairs AS (SELECT live.*, c, min(c) OVER (PARTITION BY w) AS low FROM live JOIN merges ON a = id AND b = next),
+   least AS (SELECT *, r - row_number() OVER (PARTITION BY w ORDER BY r) AS run FROM pairs WHERE c = low),
+   apart AS (SELECT * FROM least QUALIFY row_number() OVER (PARTITION BY w, run ORDER BY r) % 2 = 1),
+   placed AS (SELECT *, CASE WHEN lag(r) OVER (PARTITION BY w ORDER BY r) = r - 2 THEN c ELSE before END AS beside FROM apart),
+   checked AS (
+     SELECT p.*, (x.c < p.c OR y.c < p.c) IS TRUE AS leads
+     FROM placed p LEFT JOIN merges x ON x.a = beside AND x.b = p.c LEFT JOIN merges y ON y.a = p.c AND y.b = after),
+   taken AS (
+     SELECT * FROM checked
+     QUALIFY NOT coalesce(bool_or(leads) OVER (PARTITION BY w ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false))
+   SELECT unnest([n, next_n]), w, unnest([c, -1]), unnest([false, true]) FROM taken)
+)
+SELECT w, id FROM t WHERE NOT gone ORDER BY n
+"""
 # The connection has one thread, which aggregates rows in the order of the subquery.
 DECODE_SQL = """
 SELECT text, string_agg(bytes, '') AS bytes
@@ -82,7 +110,7 @@ class Vocabulary:
         con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         sizes = np.array([len(x) for x in self.tokens])
         a, b, c = self.pairs.T
-        given = pa.table({"a": a, "b": b, "step": (c.astype(np.int64) << 46) + sizes[a]})
+        given = pa.table({"a": a, "b": b, "c": c, "step": (c.astype(np.int64) << 46) + sizes[a]})
         con.register("given", given)
         con.execute("CREATE TABLE merges AS SELECT * FROM given")
         given = pa.table({"id": np.arange(len(sizes), dtype=np.int32), "bytes": [x.decode("latin-1") for x in self.tokens]})
@@ -103,13 +131,14 @@ def _encoded(con: duckdb.DuckDBPyConnection, words: list[bytes], known: dict[byt
     whole = np.array([known.get(word, -1) for word in words], np.int32)
     easy, hard = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
     word, ids = [easy], [whole[easy]]
-    for at in range(0, len(hard), QUERY_WORDS):
-        some = hard[at : at + QUERY_WORDS]
+    long = np.array([len(words[i]) >= LONG_WORD for i in hard], bool)
+    parts = [(hard[~long][at : at + QUERY_WORDS], ENCODE_SQL) for at in range(0, (~long).sum(), QUERY_WORDS)]
+    for some, query in [*parts, *([(hard[long], ENCODE_LONG_SQL)] if long.any() else [])]:
         data = np.frombuffer(b"".join([words[i] for i in some]), np.uint8)
         size = np.array([len(words[i]) for i in some], np.int64)
         n = np.arange(len(data), dtype=np.int32)
         con.register("tokens", pa.table({"w": np.repeat(some, size).astype(np.int32), "n": n, "id": single[data]}))
-        found = con.sql(ENCODE_SQL).to_arrow_table()
+        found = con.sql(query).to_arrow_table()
         word.append(found["w"].to_numpy())
         ids.append(found["id"].to_numpy())
     word, ids = np.concatenate(word), np.concatenate(ids)

@@ -42,6 +42,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def some_documents(docs: DataFrame, n: int) -> DataFrame:
+    """About ``n`` rows of ``docs`` that a hash of their doc_id chooses, ``n`` at most. The hashes
+    are ranked first, so whole texts are read for the chosen rows only."""
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return docs.where(order <= F.lit(last)).limit(n)
+
+
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

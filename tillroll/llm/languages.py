@@ -21,8 +21,9 @@ from tillroll.llm.columns import passed_on, pieces, rest, texts
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Letters get the classes 2 to 255, the most frequent first; 1 is any other letter, 0 a gap.
-CLASSES = 256
+#: Letters get classes from 2 on, the most frequent first; 1 is a letter that the sample lacks,
+#: 0 a gap. Four classes fit into 64 bits.
+CLASSES = 1 << 16
 UNKNOWN = "und"
 
 
@@ -39,13 +40,15 @@ class KneserNey:
 
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
+    #: Letters of all languages, which are equally likely before any is seen.
+    letters: int
 
     @classmethod
-    def of(cls, codes: np.ndarray) -> KneserNey:
+    def of(cls, codes: np.ndarray, letters: int) -> KneserNey:
         grams, contexts = [], []
         keys, counts = np.unique(codes, return_counts=True)
         for order in range(ORDER, 0, -1):
-            context = keys // CLASSES
+            context = keys // np.uint64(CLASSES)
             heads = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
             total = np.add.reduceat(counts, heads)
             kinds = np.diff(np.r_[heads, len(keys)])
@@ -53,14 +56,14 @@ class KneserNey:
             grams.insert(0, (keys, share))
             contexts.insert(0, (context[heads], DISCOUNT * kinds / total))
             # Lower orders count in how many different contexts an n-gram follows.
-            keys, counts = np.unique(keys % np.uint32(CLASSES ** (order - 1)), return_counts=True)
-        return cls(grams, contexts)
+            keys, counts = np.unique(keys % np.uint64(CLASSES ** (order - 1)), return_counts=True)
+        return cls(grams, contexts, letters)
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
-        p = np.full(len(codes), 1 / CLASSES)
+        p = np.full(len(codes), 1 / self.letters)
         for order in range(1, ORDER + 1):
-            code = codes % np.uint32(CLASSES**order) if order < ORDER else codes
-            at, seen = _found(self.contexts[order - 1][0], code // CLASSES)
+            code = codes % np.uint64(CLASSES**order) if order < ORDER else codes
+            at, seen = _found(self.contexts[order - 1][0], code // np.uint64(CLASSES))
             p *= np.where(seen, self.contexts[order - 1][1][at], 1)
             at, seen = _found(self.grams[order - 1][0], code)
             p += np.where(seen, self.grams[order - 1][1][at], 0)
@@ -108,13 +111,13 @@ def _codes(column: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarra
     keep[1:] |= kinds[:-1] > 0
     keep[np.r_[0, ends[:-1]][ends > np.r_[0, ends[:-1]]]] = True
     bounds = np.r_[0, np.r_[0, np.cumsum(keep)][ends]]
-    kinds = kinds[keep].astype(np.uint32)
+    kinds = kinds[keep].astype(np.uint64)
     own = np.repeat(np.arange(len(ends)), np.diff(bounds))
     codes = kinds.copy()
     for back in range(1, ORDER):
-        before = np.r_[np.zeros(back, np.uint32), kinds[:-back]][: len(kinds)]
+        before = np.r_[np.zeros(back, np.uint64), kinds[:-back]][: len(kinds)]
         before[np.r_[np.full(back, -1), own[:-back]][: len(own)] != own] = 0
-        codes += before * np.uint32(CLASSES**back)
+        codes += before * np.uint64(CLASSES**back)
     full = np.zeros(len(ends), bool)
     full[own[kinds > 0]] = True
     if not full.all():
@@ -130,7 +133,7 @@ def train(rows: list[tuple[str, str]]) -> LanguageModels | None:
     standard deviations of a text and of the mean of as many letters as it has."""
     column = pa.array([text.lower() for text, _ in rows], pa.large_string())
     points, counts = np.unique(np.frombuffer("".join(column.to_pylist()).encode("utf-32-le"), np.uint32), return_counts=True)
-    letters = np.zeros(0x110000, np.uint8)
+    letters = np.zeros(0x110000, np.uint16)
     letters[[i for i in range(0x110000) if chr(i).isalpha()]] = 1
     points = points[np.argsort(-counts, kind="stable")]
     points = points[letters[points] > 0][: CLASSES - 2]
@@ -143,7 +146,7 @@ def train(rows: list[tuple[str, str]]) -> LanguageModels | None:
     held = np.arange(len(rows)) % 5 == 4
     own = np.repeat(np.arange(len(rows)), np.diff(bounds))
     usable = [i for i in range(len(names)) if ((lang == i) & ~held)[own].any()]
-    models = [KneserNey.of(codes[((lang == i) & ~held)[own]]) for i in usable]
+    models = [KneserNey.of(codes[((lang == i) & ~held)[own]], len(points) + 2) for i in usable]
     names = [names[i] for i in usable]
     if not models:
         return None
@@ -218,7 +221,8 @@ def languages(docs: DataFrame, per_language: int = 400) -> DataFrame:
 
 def in_known_language(docs: DataFrame, per_language: int = 400) -> DataFrame:
     """The rows of ``docs`` whose text is like one of the languages that their labels name,
-    with all their columns. Without any labelled text nothing can be told, and all stay."""
+    with all their columns. Null texts and texts without letters are like none. Without any
+    labelled text nothing can be told, and all stay."""
     models = train(labelled_sample(docs, F.lit(True), per_language))
     if models is None:
         return docs

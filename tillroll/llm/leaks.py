@@ -3,7 +3,8 @@
 A short item is a tiny part of a long document, too small for MinHash to notice. So items are
 partitioned by size, and for each size documents are cut into overlapping windows of four
 times that size at most: a passage with the item then makes up a fixed share of some window,
-and one of the hash functions finds it all but surely. What it finds is compared exactly.
+and one of the hash functions finds it all but surely. What it finds is compared exactly. Items
+with fewer words than a shingle are looked up as they are.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import mix, owner, passed_on, pieces, rest, rolling, texts, word_hashes, words
+from tillroll.session import run_dir
 
 U64 = np.uint64
 #: Hash functions. A window with the fifth part of its shingles from an item is missed once in 1,200.
 HASHES = 32
 #: Items are looked for in blocks of about this many bytes of text, each sent to all tasks.
 BLOCK_BYTES = 16_000_000
+#: Items with fewer words are found only where they are the whole text.
+SHORTEST = 3
 _TIMES = np.random.default_rng(9).integers(1, 1 << 62, HASHES).astype(U64) * U64(2) + U64(1)
 
 
@@ -47,6 +51,17 @@ def shingles(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def short_windows(column: pa.Array, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``size`` words in a row of each text, equal to the shingle of a text with
+    just these words, and the text of each."""
+    data, offsets = texts(pc.utf8_lower(column))
+    starts, ends, first = words(data, offsets)
+    own = owner(first)
+    found = rolling(word_hashes(data, starts, ends), size) ^ U64(k - size)
+    inside = own[: len(found)] == own[size - 1 :]
+    return found[inside], own[: len(found)][inside]
+
+
 class Items:
     """A block of benchmark items, ready to be looked for."""
 
@@ -55,6 +70,12 @@ class Items:
         parts = [np.unique(found[a:b]) for a, b in zip(bounds, bounds[1:])]
         kept = [i for i, x in enumerate(parts) if len(x)]
         self.ids, self.parts = [ids[i] for i in kept], [parts[i] for i in kept]
+        #: Items shorter than a shingle, by their number of words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        sizes = np.diff(words(*texts(pc.utf8_lower(column)))[2])
+        for at, i in enumerate(kept):
+            if SHORTEST <= sizes[i] < k:
+                self.short.setdefault(int(sizes[i]), {}).setdefault(int(self.parts[at][0]), []).append(at)
         self.levels = {}
         size = np.array([int(len(x)).bit_length() for x in self.parts], int)
         for level in sorted(set(size.tolist())):
@@ -101,6 +122,12 @@ def _search(docs: DataFrame, items: Items, k: int, least: float) -> DataFrame:
                 share = float(np.isin(part, found[bounds[text] : bounds[text + 1]]).mean())
                 if share >= least:
                     rows[text].append({"item_id": items.ids[item], "containment": share})
+            for size, wanted in items.short.items():
+                values, own = short_windows(batch["text"], size, k)
+                which = np.isin(values, np.array(list(wanted), U64))
+                for text, value in sorted(set(zip(own[which].tolist(), values[which].tolist()))):
+                    known = {x["item_id"] for x in rows[text]}
+                    rows[text] += [{"item_id": items.ids[i], "containment": 1.0} for i in wanted[value] if items.ids[i] not in known]
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
             yield pa.RecordBatch.from_pydict(rest(batch, "text") | {"found": pa.array(rows, kind)})
 
@@ -120,14 +147,15 @@ def benchmark_items(benchmark: DataFrame, k: int = 5) -> Iterator[Items]:
 
 def leaks(docs: DataFrame, benchmark: DataFrame, k: int = 5, least: float = 0.8) -> DataFrame:
     """(doc_id, item_id, containment) for every document with at least ``least`` of the distinct
-    ``k``-word shingles of an item. Repeated rows of ``docs`` repeat their result; documents
-    without leaks, with null texts too, have no row."""
+    ``k``-word shingles of an item. Items of three words or more, but fewer than ``k``, are found
+    wherever a document has all of them in a row, shorter ones only in equal texts. Repeated
+    rows of ``docs`` repeat their result; documents without leaks, with null texts too, have no
+    row. Each block of items is searched for and let go before the next."""
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    out = None
-    for items in benchmark_items(benchmark, k):
-        part = _search(docs, items, k, least).select("doc_id", F.inline("found"))
-        out = part if out is None else out.union(part)
-    return out
+    folder = run_dir(docs.sparkSession, "leaks")
+    for i, items in enumerate(benchmark_items(benchmark, k)):
+        _search(docs, items, k, least).select("doc_id", F.inline("found")).write.parquet(f"{folder}/block={i}")
+    return docs.sparkSession.read.parquet(folder).drop("block")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, k: int = 5, least: float = 0.8) -> DataFrame:

@@ -50,15 +50,14 @@ def line_quality(docs: DataFrame, most_lost: float = 0.3, least_words: int = 50)
         F.filter(F.split(spaced, " "), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: without(line, GAPS) != "").alias("lines"),
     )
-    n = F.size("words")
-    rows = rows.withColumns({"n": n, "bits": F.length(F.bin(n))})
-    # A window's hash above its position in one long: sorting brings equal windows together.
-    window = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
-    packed = F.transform(F.sequence(F.lit(0), F.col("n") - 3), lambda i: F.call_function("shiftleft", window(i), F.col("bits")).bitwiseOR(i.cast("long")))
-    rows = rows.withColumn("windows", F.when(F.col("n") >= 4, F.sort_array(packed)))
-    high = lambda x: F.call_function("shiftright", x, F.col("bits"))
-    twice = F.filter("windows", lambda x, i: (high(x) == high(F.get("windows", i + 1))) | (high(x) == high(F.get("windows", i - 1))))
-    at = F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1)))
+    rows = rows.withColumn("n", F.size("words"))
+    # Sorting by hash brings equal windows together.
+    hashed = lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
+    placed = F.transform(F.sequence(F.lit(0), F.col("n") - 3), lambda i: F.struct(hashed(i).alias("hash"), i.cast("long").alias("at")))
+    rows = rows.withColumn("windows", F.when(F.col("n") >= 4, F.sort_array(placed)))
+    near = lambda i: F.get("windows", i)["hash"]
+    twice = F.filter("windows", lambda x, i: (x["hash"] == near(i + 1)) | (x["hash"] == near(i - 1)))
+    at = F.sort_array(F.transform(twice, lambda x: x["at"]))
     rows = rows.withColumn("starts", F.coalesce(at, F.array().cast("array<bigint>")))
     gaps = F.transform("starts", lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("starts", i + 1) - x, F.lit(3).cast("long"))))
     repeated = F.aggregate(gaps, F.lit(0).cast("long"), lambda a, x: a + x)

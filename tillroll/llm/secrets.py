@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import some_documents
+
 #: Kinds in the order in which spans with the same start are listed. Each has its pattern, the
 #: group that must have a least length, and that length.
 KINDS = {
@@ -20,8 +22,8 @@ KINDS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-#: Tokens of 20 characters or more that have both a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Tokens of 16 characters or more that aren't mere numbers.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}"
 SPAN = "array<struct<start: int, kind: int, end: int, name: string>>"
 
 
@@ -46,12 +48,15 @@ def _spans(text: Column, order: int, name: str, pattern: str, group: int = 0, le
 def labelled_tokens(docs: DataFrame, documents: int = 300, strings: int = 2000) -> DataFrame:
     """(token, random) to train on: ``strings`` digests in base64 and as many in hexadecimal,
     and as ordinary identifiers every three neighbouring words, joined by underscores, of
-    ``documents`` documents that a hash of their id chooses."""
+    ``documents`` documents that a hash of their id chooses. A number follows the words, and
+    they come as written and with capitals instead of the underscores."""
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = docs.sparkSession.range(strings).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"), F.lit(True).alias("random"))
-    some = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id", "text")).limit(documents)
-    names = some.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z]+ [A-Za-z]+ [A-Za-z]+"), F.lit(0))).alias("token"))
-    return made.union(names.select(F.translate("token", " ", "_"), F.lit(False)))
+    found = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[A-Za-z]+ [A-Za-z]+ [A-Za-z]+"), F.lit(0))
+    names = some_documents(docs.select("doc_id", "text"), documents).select(F.explode(found).alias("words"))
+    number = F.pmod(F.hash("words"), F.lit(100_000)).cast("string")
+    written = F.array(F.concat_ws("_", F.translate("words", " ", "_"), number), F.translate(F.initcap("words"), " ", ""))
+    return made.union(names.select(F.explode(written), F.lit(False)))
 
 
 def log_ratios(tokens: DataFrame) -> list[float]:

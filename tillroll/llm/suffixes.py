@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import mix, rolling, texts
+from tillroll.llm.columns import mix, rolling, some_documents, texts
 from tillroll.llm.exchange import answered, earlier, grouped, least_docs, looked_up, order_keys, packed, together, unpacked
 
 U64 = np.uint64
@@ -82,7 +82,7 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
 
 def splitters(docs: DataFrame, length: int, buckets: int, sample: int = 500) -> np.ndarray:
     """Boundaries between buckets: quantiles of the leading tokens in ``sample`` documents."""
-    some = docs.select("text").orderBy(F.xxhash64("text")).limit(sample).toArrow()
+    some = some_documents(docs.select("doc_id", "text"), sample).select("text").toArrow()
     if not len(some):
         return np.zeros(0, U64)
     tokens = np.unique(anchored(*texts(some["text"].combine_chunks()), length).token)
