@@ -19,10 +19,11 @@ U64 = np.uint64
 BACKOFF = 0.4
 #: Words in the longest n-grams.
 LONGEST = 3
-#: Bytes that are sent of each hash and of each count. A bucket names the rest of the hash and has
-#: a few million n-grams however large the corpus is, so that about one in 300,000 is taken for
-#: another.
-KEY, COUNT = 5, 4
+#: Bits that are sent of each hash. The bucket tells more of it and has a few million n-grams however
+#: large the corpus is, so that about one in 300,000 is taken for another.
+KEY = 40
+#: Bytes that are sent of each count.
+COUNT = 4
 
 
 def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +57,24 @@ def _values(planes: list[bytes], width: int) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
+def _steps(values: np.ndarray) -> bytes:
+    """Ascending values as the differences between them, bit by bit: all lowest bits first. No more
+    bits are kept than the largest difference has, and its highest ones are mostly 0."""
+    steps = np.diff(values, prepend=U64(0)).astype("<u8")
+    width = max(1, int(steps.max()).bit_length())
+    bits = np.unpackbits(steps.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :width]
+    return np.packbits(bits.T, axis=1, bitorder="little").tobytes()
+
+
+def _ascending(steps: bytes, n: int) -> np.ndarray:
+    """The ``n`` values that :func:`_steps` was given."""
+    bits = np.unpackbits(np.frombuffer(steps, np.uint8).reshape(-1, -(-n // 8)), axis=1, count=n, bitorder="little")
+    out = np.zeros((n, 8), np.uint8)
+    found = np.packbits(bits.T, axis=1, bitorder="little")
+    out[:, : found.shape[1]] = found
+    return np.cumsum(out.view("<u8").ravel(), dtype=U64)
+
+
 def backoff_scores(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, score) for every row of ``docs`` (doc_id, text): score is the mean
     natural logarithm of the stupid-backoff score of each word after the two before.
@@ -78,15 +97,15 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         return pa.table({
             "bucket": pa.array(used, pa.int32()),
             "g": pa.array(np.full(len(used), table["g"][0].as_py()), pa.int32()),
-            "keys": pa.array([_planes(keys[x] >> U64(64 - 8 * KEY), KEY) for x in parts], pa.binary()),
+            "keys": pa.array([_steps(keys[x] >> U64(64 - KEY)) for x in parts], pa.binary()),
             "n": pa.array([_planes(n[x], COUNT) for x in parts], pa.binary()),
         })
 
     def total(table: pa.Table) -> pa.Table:
-        planes = table["keys"].to_pylist()
-        _, back = np.unique(_values(planes, KEY), return_inverse=True)
+        cuts = np.cumsum([0] + [len(x.as_py()) // COUNT for x in table["n"]])
+        keys = [_ascending(x.as_py(), n) for x, n in zip(table["keys"], np.diff(cuts))]
+        _, back = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(back, _values(table["n"].to_pylist(), COUNT)).astype(np.int64)[back]
-        cuts = np.cumsum([0] + [len(x) // KEY for x in planes])
         return pa.table({"g": table["g"], "bucket": table["bucket"], "n": pa.array([_planes(sums[a:b], COUNT) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
