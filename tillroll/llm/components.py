@@ -17,8 +17,8 @@ def _smallest(edges: DataFrame) -> DataFrame:
 
 
 def star_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges`` (u, v: long, in either direction): root is
-    the smallest node of its component.
+    """(node, root) for every node of ``edges`` (u, v, in either direction, of any type that has
+    an order): root is the smallest node of its component.
 
     Alternates large-star and small-star steps: each hangs nodes onto the smallest known
     neighbour, so components of any shape become stars after a number of steps that grows

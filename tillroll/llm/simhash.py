@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import star_components
-from tillroll.llm.columns import passed_on, rest
+from tillroll.llm.columns import LAST_KEY, passed_on, rest
 from tillroll.session import materialize
 
 SEED = 42
@@ -127,30 +127,34 @@ def _masks(radius: int) -> list[int]:
 
 
 def near_fingerprints(fps: DataFrame, radius: int = 4) -> DataFrame:
-    """(fp, root) for the distinct fingerprints of ``fps`` that have others within ``radius``
-    bits: root is the same for all that are linked, directly or through others.
+    """(fp, component_id) for the distinct fingerprints of ``fps`` (fp, low) that have others
+    within ``radius`` bits: the least ``low`` of all that are linked, directly or through others.
 
     A task passes on what joins its shards together, not all pairs, so a large group of
     copies gives as many rows as it has fingerprints.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(_masks(radius))])
-    shards = fps.select("fp", F.explode(masks).alias("s")).select("fp", F.xxhash64("s.i", "s.part").alias("shard"))
+    shards = fps.select("fp", "low", F.explode(masks).alias("s")).select("fp", "low", F.xxhash64("s.i", "s.part").alias("shard"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b["fp"].to_numpy(), b["shard"].to_numpy()) for b in batches]
+        parts = [tuple(b[x].to_numpy() for x in ("fp", "low", "shard")) for b in batches]
         if not parts:
             return
-        fp, shard = (np.concatenate(x) for x in zip(*parts))
+        fp, low, shard = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(shard, kind="stable")
-        fp, shard = fp[order], shard[order]
+        fp, low, shard = fp[order], low[order], shard[order]
         same = shard[1:] == shard[:-1]
-        fp, shard = (x[np.r_[same, False] | np.r_[False, same]] if len(x) > 1 else x[:0] for x in (fp, shard))
+        kept = np.r_[same, False] | np.r_[False, same] if len(fp) > 1 else np.zeros(len(fp), bool)
+        fp, low, shard = fp[kept], low[kept], shard[kept]
         label = joined(len(fp), bk_links(fp.view(np.uint64), shard, radius))
         far = np.flatnonzero(label != np.arange(len(fp)))
-        yield pa.RecordBatch.from_pydict({"u": pa.array(fp[far]), "v": pa.array(fp[label[far]])})
+        to = label[far]
+        yield pa.RecordBatch.from_pydict({"low": pa.array(low[far]), "fp": pa.array(fp[far]), "to_low": pa.array(low[to]), "to_fp": pa.array(fp[to])})
 
-    links = shards.repartition("shard").mapInArrow(run, "u long, v long")
-    return star_components(links).select(F.col("node").alias("fp"), "root")
+    links = shards.repartition("shard").mapInArrow(run, "low long, fp long, to_low long, to_fp long")
+    # Nodes are in order of their least document, so a component's smallest node already names it.
+    nodes = links.select(F.struct("low", "fp").alias("u"), F.struct(F.col("to_low").alias("low"), F.col("to_fp").alias("fp")).alias("v"))
+    return star_components(nodes).select("node.fp", F.col("root.low").alias("component_id"))
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -161,11 +165,10 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
     doc_id never names a component unless all its members have none.
     """
     marked = materialize(fingerprints(docs, shingle))
-    own = marked.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    roots = near_fingerprints(own.select("fp"), radius)
-    grouped = own.join(roots, "fp", "left").select("fp", "low", F.coalesce("root", "fp").alias("root"))
-    lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    members = grouped.join(lowest, "root").select("fp", "component_id")
+    own = marked.groupBy("fp").agg(F.coalesce(F.min("doc_id").cast("long"), F.lit(LAST_KEY)).alias("low"))
+    found = near_fingerprints(own, radius)
+    lowest = F.coalesce("component_id", "low")
+    members = own.join(found, "fp", "left").select("fp", F.when(lowest < LAST_KEY, lowest).alias("component_id"))
     return marked.join(members, "fp")
 
 
