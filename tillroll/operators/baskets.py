@@ -43,7 +43,8 @@ def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, Da
     threshold = min_count(n_baskets, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = counts.where(F.col("baskets") >= threshold).select("StockCode")
-    pruned = items.join(frequent, "StockCode", "left_semi")
+    # At most (average basket size / minimum share) products are frequent, however large the catalogue.
+    pruned = items.join(F.broadcast(frequent), "StockCode", "left_semi")
     baskets = pruned.groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items")).persist()
     try:
         mined_over = baskets.count()
