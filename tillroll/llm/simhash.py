@@ -169,7 +169,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
     found = near_fingerprints(own, radius)
     lowest = F.coalesce("component_id", "low")
     members = own.join(found, "fp", "left").select("fp", F.when(lowest < LAST_KEY, lowest).alias("component_id"))
-    return marked.join(members, "fp")
+    # Stored, so that Spark can split the copies of one text between tasks where they join.
+    return marked.join(materialize(members), "fp")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
