@@ -48,14 +48,15 @@ def _spans(text: Column, order: int, name: str, pattern: str, group: int = 0, le
 def labelled_tokens(docs: DataFrame, documents: int = 300, strings: int = 2000) -> DataFrame:
     """(token, random) to train on: ``strings`` digests in base64 and as many in hexadecimal,
     and as ordinary identifiers every three neighbouring words, joined by underscores, of
-    ``documents`` documents that a hash of their id chooses. A number follows the words, and
-    they come as written and with capitals instead of the underscores."""
+    ``documents`` documents that a hash of their id chooses. They come as written with
+    a number after them, in capitals, and with capitals instead of the underscores."""
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = docs.sparkSession.range(strings).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("token"), F.lit(True).alias("random"))
     found = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[A-Za-z]+ [A-Za-z]+ [A-Za-z]+"), F.lit(0))
     names = some_documents(docs.select("doc_id", "text"), documents).select(F.explode(found).alias("words"))
     number = F.pmod(F.hash("words"), F.lit(100_000)).cast("string")
-    written = F.array(F.concat_ws("_", F.translate("words", " ", "_"), number), F.translate(F.initcap("words"), " ", ""))
+    joined = F.translate("words", " ", "_")
+    written = F.array(F.concat_ws("_", joined, number), F.upper(joined), F.translate(F.initcap("words"), " ", ""))
     return made.union(names.select(F.explode(written), F.lit(False)))
 
 
