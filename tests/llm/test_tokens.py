@@ -33,3 +33,12 @@ def test_time_grows_with_the_length_of_a_word(spark):
         return time.process_time() - began
 
     assert seconds(12_000) < 9 * seconds(3_000)
+
+
+def test_many_words_of_medium_length_fit_in_memory(spark):
+    words, pick = jobs.vocabulary(spark), random.Random(9)
+    con, single = words.connect(), np.array([words.tokens.index(bytes([i])) for i in range(256)], np.int32)
+    con.execute("SET temp_directory = ''")  # fail instead of using the disk
+    texts = [bytes(pick.choices(b"etaoinshrdlu", k=190)) for _ in range(6_000)]
+    ids, bounds = bpe._encoded(con, texts, {}, single)
+    assert [b"".join(words.tokens[i] for i in ids[a:b]) for a, b in zip(bounds, bounds[1:])] == texts

@@ -30,11 +30,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: which re counts as white space, it has what PATTERN takes for that.
 UNIT = r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 #: Texts are encoded together up to about this size, decoded up to so many tokens.
-CHUNK_BYTES, CHUNK_TOKENS = 10_000_000, 1_000_000
-#: Words in one query.
-QUERY_WORDS = 50_000
+CHUNK_BYTES, CHUNK_TOKENS = 5_000_000, 250_000
+#: Bytes of words in one query, or one longer word.
+QUERY_BYTES = 400_000
 #: Words from this many bytes on contract all the pairs at once that can't affect each other.
-LONG_WORD = 200
+LONG_WORD = 50
 
 # Rows are numbered over all words (n). ``step`` is (rank << 46) + bytes of the left token, so
 # with n in between a minimum finds the leftmost pair of lowest rank and the row it swallows.
@@ -125,6 +125,14 @@ def _ragged(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> np.nda
     return values[np.repeat(bounds[which] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
+def _lots(which: np.ndarray, words: list[bytes]) -> list[np.ndarray]:
+    """The words ``which`` in lots of about QUERY_BYTES, as a query holds a row for each byte."""
+    if not len(which):
+        return []
+    ends = np.cumsum([len(words[i]) for i in which])
+    return np.split(which, np.flatnonzero(np.diff(ends // QUERY_BYTES)) + 1)
+
+
 def _encoded(con: duckdb.DuckDBPyConnection, words: list[bytes], known: dict[bytes, int], single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``words`` one after another, and their n + 1 bounds. A word that is a
     token itself is that token."""
@@ -132,8 +140,8 @@ def _encoded(con: duckdb.DuckDBPyConnection, words: list[bytes], known: dict[byt
     easy, hard = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
     word, ids = [easy], [whole[easy]]
     long = np.array([len(words[i]) >= LONG_WORD for i in hard], bool)
-    parts = [(hard[~long][at : at + QUERY_WORDS], ENCODE_SQL) for at in range(0, (~long).sum(), QUERY_WORDS)]
-    for some, query in [*parts, *([(hard[long], ENCODE_LONG_SQL)] if long.any() else [])]:
+    lots = ((some, query) for part, query in ((hard[~long], ENCODE_SQL), (hard[long], ENCODE_LONG_SQL)) for some in _lots(part, words))
+    for some, query in lots:
         data = np.frombuffer(b"".join([words[i] for i in some]), np.uint8)
         size = np.array([len(words[i]) for i in some], np.int64)
         n = np.arange(len(data), dtype=np.int32)
@@ -205,6 +213,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = PATTERN, chec
                 if any(x != (text.as_py() or "").encode() for x, text in zip(back, batch["text"], strict=True)):
                     raise ValueError("The tokens of a text don't decode to it")
             yield done
+            del batch, units, rows, words, flat, parts, ids, out, done
+            pa.default_memory_pool().release_unused()  # or the next chunk's memory comes on top
 
     return docs.mapInArrow(run, passed_on(docs, "text", "ids binary"))
 
