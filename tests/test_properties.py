@@ -66,3 +66,15 @@ def test_itemsets_and_pairs_match_brute_force(spark):
     ab = pairs[("A", "B")]
     assert ab.pair_invoices == 4 and abs(ab.support - 4 / n) < 1e-12
     assert abs(ab.confidence_ab - 4 / 5) < 1e-12 and abs(ab.lift - (4 / n) / ((5 / n) * (5 / n))) < 1e-12
+
+
+def test_sets_are_counted_over_many_blocks_and_steps(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_BASKETS", 3)
+    monkeypatch.setattr(baskets, "MOST_CANDIDATES", 2)
+    # Made-up baskets: the products of basket i are the letters whose number doesn't divide i.
+    held = {i: [c for k, c in enumerate("ABCDE", start=2) if i % k] for i in range(1, 41)}
+    lines = spark.createDataFrame([(str(i), c) for i, items in held.items() for c in items], "InvoiceNo string, StockCode string")
+    n = sum(map(bool, held.values()))
+    every = [c for size in range(1, 6) for c in combinations("ABCDE", size)]
+    expected = {c: f for c in every if 1000 * (f := sum(set(c) <= set(items) for items in held.values())) >= 300 * n}
+    assert {tuple(r["items"]): r.freq for r in baskets.frequent_itemsets(lines, share_per_mille=300).collect()} == expected

@@ -1,7 +1,7 @@
 """Market-basket analysis: frequent product sets and product pairs.
 
 A basket is the set of distinct StockCodes on one invoice. Frequent sets of any
-size are mined with Spark's parallel FP-Growth; frequent pairs alone are counted
+size are counted over baskets kept as bits; frequent pairs alone are counted
 as a co-occurrence matrix. Neither lists the pairs inside a basket.
 Before mining, products below the support threshold are removed from every
 basket: no set containing them can be frequent, and the number of products that
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
+#: Baskets in one block of bits, and sets that are counted at once.
+BLOCK_BASKETS, MOST_CANDIDATES = 20_000, 1_000_000
+
 
 def min_count(n_baskets: int, share_per_mille: int, floor: int = 2) -> int:
     """Smallest basket count meeting ``count ≥ max(floor, share × n)``, computed in integers."""
@@ -30,40 +32,87 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return lines.select("InvoiceNo", "StockCode").where(F.col("StockCode").isNotNull()).distinct()
 
 
+def _blocks(pdf: pd.DataFrame, n_items: int) -> pd.DataFrame:
+    """Some baskets as one row: for each product a bit string that says which of them hold it."""
+    basket, known = pd.factorize(pdf["InvoiceNo"], use_na_sentinel=False)
+    held = np.zeros((n_items, -(-len(known) // 64) * 64), bool)
+    held[pdf["idx"].to_numpy(), basket] = True
+    return pd.DataFrame({"bits": [np.packbits(held, axis=1).tobytes()]})
+
+
+def _supports(candidates: np.ndarray, n_items: int):
+    """Per partition of blocks: in how many baskets each candidate (a row of product numbers) is."""
+
+    def run(batches):
+        total = np.zeros(len(candidates), np.int64)
+        for pdf in batches:
+            for data in pdf["bits"]:
+                bits = np.frombuffer(data, np.uint64).reshape(n_items, -1)
+                step = max(1, 2_000_000 // bits.shape[1])
+                for at in range(0, len(candidates), step):
+                    some = candidates[at : at + step]
+                    both = bits[some[:, 0]]
+                    for column in some.T[1:]:
+                        both &= bits[column]
+                    total[at : at + step] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        which = np.flatnonzero(total)
+        yield pd.DataFrame({"id": which, "n": total[which]})
+
+    return run
+
+
+def _grown(sets: np.ndarray) -> np.ndarray:
+    """Every set (sorted rows of product numbers) with the last product of each later set that
+    differs from it in the last one only. All larger frequent sets are among them."""
+    new = np.r_[True, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)]
+    ends = np.r_[np.flatnonzero(new)[1:], len(sets)][np.cumsum(new) - 1]
+    more = ends - np.arange(len(sets)) - 1
+    left = np.repeat(np.arange(len(sets)), more)
+    right = np.arange(len(left)) - np.repeat(np.cumsum(more) - more, more) + left + 1
+    return np.column_stack([sets[left], sets[right, -1]])
+
+
 def frequent_sets(items: DataFrame, share_per_mille: int) -> tuple[DataFrame, DataFrame, int]:
-    """Mines every product set contained in at least ``max(2, share × baskets)`` baskets.
+    """Finds every product set contained in at least ``max(2, share × baskets)`` baskets.
 
     Returns (itemsets with ``items`` sorted ascending and ``freq``, per-product basket
-    counts, number of baskets). ``items`` is the output of ``basket_items``. The mined
-    sets are checkpointed to the shared folder, so later use does not mine again.
+    counts, number of baskets). ``items`` is the output of ``basket_items``.
+
+    Sets grow by one product at a time. Baskets are kept as bits, 64 in a word, so a task counts
+    a set with a few array operations. The frequent sets themselves are held by the driver:
+    their number depends on the share, not on the number of baskets.
     """
+    spark = items.sparkSession
     # The (invoice, product) pairs are read several times: written once to the shared folder.
     items = materialize(items)
     n_baskets = items.select("InvoiceNo").distinct().count()
     threshold = min_count(n_baskets, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
-    frequent = counts.where(F.col("baskets") >= threshold).select("StockCode")
     # At most (average basket size / minimum share) products are frequent, however large the catalogue.
-    pruned = items.join(F.broadcast(frequent), "StockCode", "left_semi")
-    baskets = pruned.groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items")).persist()
-    try:
-        mined_over = baskets.count()
-        if mined_over == 0:
-            empty = items.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-            return empty, counts, n_baskets
-        # Conditional trees are grown per item group: spread them over all task slots,
-        # whatever number of partitions the basket grouping ended with.
-        parts = max(baskets.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
-        model = FPGrowth(
-            itemsCol="items", minSupport=(threshold - 0.5) / mined_over, minConfidence=1.0, numPartitions=parts
-        ).fit(baskets)
-        sets = model.freqItemsets.where(F.col("freq") >= threshold).select(
-            F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
-        )
-        sets = materialize(sets)
-    finally:
-        baskets.unpersist()
-    return sets, counts, n_baskets
+    frequent = sorted(counts.where(F.col("baskets") >= threshold).collect(), key=lambda r: r["StockCode"].encode())
+    schema = "items array<string>, freq bigint"
+    if not frequent:
+        return spark.createDataFrame([], schema), counts, n_baskets
+    codes, n_items = [r["StockCode"] for r in frequent], len(frequent)
+    index = spark.createDataFrame(list(enumerate(codes)), "idx int, StockCode string")
+    n_blocks = max(spark.sparkContext.defaultParallelism, -(-n_baskets // BLOCK_BASKETS))
+    numbered = items.join(F.broadcast(index), "StockCode").select("InvoiceNo", "idx", F.pmod(F.xxhash64("InvoiceNo"), F.lit(n_blocks)).alias("block"))
+    blocks = materialize(numbered.groupBy("block").applyInPandas(lambda pdf: _blocks(pdf, n_items), "bits binary"))
+
+    found = [([r["StockCode"]], r["baskets"]) for r in frequent]
+    candidates = _grown(np.arange(n_items)[:, None])
+    while len(candidates):
+        kept = []
+        for at in range(0, len(candidates), MOST_CANDIDATES):
+            some = candidates[at : at + MOST_CANDIDATES]
+            partial = blocks.mapInPandas(_supports(some, n_items), "id long, n long")
+            rows = partial.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold).collect()
+            rows.sort()
+            kept.append(some[[r["id"] for r in rows]])
+            found += [([codes[i] for i in some[r["id"]]], r["n"]) for r in rows]
+        sets = np.concatenate(kept)
+        candidates = _grown(sets) if len(sets) else sets
+    return spark.createDataFrame(found, schema), counts, n_baskets
 
 
 def frequent_itemsets(lines: DataFrame, share_per_mille: int = 10) -> DataFrame:
