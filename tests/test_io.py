@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.columns import nanos_to_micros_ntz
 from tillroll.sources import files
@@ -85,3 +86,10 @@ def test_nanosecond_columns_are_found_by_uri(spark, scratch):
     assert nanosecond_columns(spark, f"file://{scratch}/old") == ["a"]
     fixed = repair_nanoseconds(spark, f"file://{scratch}/old", f"{scratch}/new")
     assert [r.a for r in fixed.orderBy("c").collect()] == [datetime(2010, 12, 1, 8, 26, 0, 123456), None]
+
+
+def test_large_exports_become_several_csv_files(spark, scratch):
+    n = 2 * files.CSV_FILE_ROWS + 1
+    files.write_csv(spark.range(0, n, 1, 1), f"{scratch}/csv")
+    back = files.read_csv(spark, f"{scratch}/csv", T.StructType().add("id", "long"))
+    assert len(back.inputFiles()) == 3 and back.distinct().count() == back.count() == n
