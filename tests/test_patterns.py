@@ -1,11 +1,11 @@
-"""Similar texts and purchase sequences against brute force, on small made-up rows."""
+"""Similar texts, repeated lines and purchase sequences against brute force, on small made-up rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
-from tillroll.operators import sequences, similar
+from tillroll.operators import reports, sequences, similar
 
 
 def edits(a: str, b: str) -> int:
@@ -33,6 +33,18 @@ def test_case_padding_and_missing_texts(spark):
     assert [tuple(r) for r in similar.similar_descriptions(raw).collect()] == [("MUG", "MUGS", 1, 2, 1)]
 
 
+def test_only_lines_that_may_have_copies_are_compared(spark):
+    pick = random.Random(2)
+    lines = [(f"{i}", "Mug", 1.5) for i in range(5000)]
+    lines += [(pick.choice(["a", "A", "a ", None]), pick.choice(["a", None]), pick.choice([0.0, -0.0, float("nan"), None])) for _ in range(40)]
+    raw = spark.createDataFrame(lines, "code string, text string, price double")
+    # Text stands for the price, as NaN doesn't equal itself in Python; 0.0 and -0.0 are equal.
+    copies = Counter((code, text, str(price).replace("-", "")) for code, text, price in lines)
+    found = {(r.code, r.text, str(r.price).replace("-", "")): r.copies for r in reports.duplicate_line_report(raw).collect()}
+    assert found == {line: n for line, n in copies.items() if n > 1} and len(found) > 5
+    assert sum(found.values()) <= reports._maybe_repeated(raw).count() < 1000
+
+
 def follows(bought: list, items: tuple) -> bool:
     at = datetime.min
     for item in items:
