@@ -59,6 +59,11 @@ def test_recommendations_beat_best_sellers_where_tastes_differ(spark):
     assert hits > 50 > best
 
 
+def test_recommendations_are_ranked_without_shuffling_scored_products(strict):
+    plan = models.product_recommendations(strict)._jdf.queryExecution().executedPlan().toString()
+    assert "CustomerId" in plan and "Window" not in plan and "Sort " not in plan
+
+
 def test_forecast_covers_the_horizon(strict):
     fc = models.revenue_forecast(strict, horizon_days=14)
     countries = strict.select(F.col("Country")).distinct().count()
