@@ -71,3 +71,13 @@ def test_sequences_match_brute_force(spark):
     assert {tuple(r["items"]): r.customers for r in found} == expected and len(found) == len(expected)
     assert any(len(items) > 2 for items in expected) and ("A", "B") in expected
     assert all(r.share == r.customers / len(bought) for r in found)
+
+
+def test_sequences_are_counted_without_listing_them_by_customer(spark, monkeypatch):
+    """A customer follows hundreds of sequences of 30 products bought one after another."""
+    pick, start, kept, keep = random.Random(5), datetime(2023, 1, 1), [], sequences.materialize
+    monkeypatch.setattr(sequences, "materialize", lambda df: kept.append(keep(df)) or kept[-1])
+    lines = [(float(c), f"P{x}", start + timedelta(days=day)) for c in range(200) for day, x in enumerate(pick.sample(range(30), 30))]
+    found = sequences.purchase_sequences(spark.createDataFrame(lines, "CustomerID double, StockCode string, InvoiceDate timestamp_ntz"))
+    assert found.where("size(items) = 2").count() == 30 * 29
+    assert kept and all(df.count() < len(lines) for df in kept)
