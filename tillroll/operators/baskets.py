@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import materialize, stored
 
 #: Baskets in one block of bits, and sets that are counted at once.
 BLOCK_BASKETS, MOST_CANDIDATES = 20_000, 1_000_000
@@ -165,7 +165,7 @@ def product_pairs(lines: DataFrame, share_per_mille: int = 5) -> DataFrame:
     Spark sums the per-task counts. No list of the pairs inside a basket is made.
     """
     spark = lines.sparkSession
-    items = materialize(basket_items(lines))
+    items = stored(basket_items(lines), "product_pairs")
     n = items.select("InvoiceNo").distinct().count()
     threshold = min_count(n, share_per_mille)
     counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets"))
